@@ -1,0 +1,62 @@
+"""Frequent tokens of a very large corpus, from bounded per-partition summaries.
+
+An exact vocabulary count shuffles every distinct token, and the long tail of a web-scale
+corpus (typos, junk, names) dominates that shuffle. Here each partition reduces its tokens
+to at most ``k`` counters (the reduction of a Misra-Gries summary: keep the terms above the
+``(k+1)``-th largest count, minus that count), so only ``k`` rows per partition cross the
+network. Summed estimates never exceed the true count and fall short of it by at most
+``N / (k + 1)``, ``N`` the number of token occurrences.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SUMMARY_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("n_est", T.LongType())])
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            part = batch["term"].value_counts()
+            counts = part if counts.empty else counts.add(part, fill_value=0)
+            if len(counts) > 8 * k:
+                counts = _reduce(counts, k)
+        counts = _reduce(counts, k)
+        yield pd.DataFrame({"term": counts.index.astype(str), "n_est": counts.values.astype("int64")})
+
+    return run
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the terms above the (k+1)-th largest count, each lowered by that count."""
+    if len(counts) <= k:
+        return counts.astype("int64")
+    threshold = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > threshold] - threshold
+    return kept.astype("int64")
+
+
+def frequent_terms(tokens: DataFrame, share: float = 0.001, error: float = 0.0005, col: str = "tokens") -> DataFrame:
+    """Tokens whose count exceeds ``share`` of all occurrences, with estimates ``n_approx``.
+
+    Each estimate lies in ``[true - error * N, true]``; every token above ``share`` is
+    returned, and no token at or below ``error`` is.
+    """
+    if not 0 < error < share:
+        raise ValueError("error must lie between 0 and share")
+    k = math.ceil(1.0 / error)
+    occurrences = tokens.select(F.explode(col).alias("term"))
+    total = tokens.agg(F.sum(F.size(col)).alias("n")).collect()[0]["n"] or 0
+    summaries = occurrences.mapInPandas(_summarise(k), _SUMMARY_SCHEMA)
+    estimates = summaries.groupBy("term").agg(F.sum("n_est").alias("n_approx"))
+    return estimates.where(F.col("n_approx") > F.lit(error * total)).select(
+        "term", F.col("n_approx").cast("bigint")
+    )

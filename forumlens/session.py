@@ -77,4 +77,7 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
     reloaded = df.sparkSession.read.parquet(path)
     # Partition columns come back typed by inference; restore the written types.
-    return reloaded.select(*[reloaded[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    parts = set(partition_by or ())
+    return reloaded.select(
+        *[reloaded[f.name].cast(f.dataType).alias(f.name) if f.name in parts else reloaded[f.name] for f in df.schema.fields]
+    )
