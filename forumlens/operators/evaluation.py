@@ -140,7 +140,7 @@ def sample_balance(population: DataFrame, sample: DataFrame) -> DataFrame:
     tagged.createOrReplaceTempView("_forumlens_balance")
     grouped = tagged.sparkSession.sql(
         """
-        SELECT dataset, sub, year, grouping_id(sub, year) AS gid, count(*) AS n
+        SELECT dataset, sub, year, grouping_id() AS gid, count(*) AS n
         FROM _forumlens_balance
         GROUP BY GROUPING SETS ((dataset, sub), (dataset, year))
         """
