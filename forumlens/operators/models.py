@@ -41,7 +41,7 @@ def fit_logistic(train: DataFrame, c: float, max_iter: int = 200, tol: float = 1
     return lr.fit(train)
 
 
-def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100):
+def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100, tol: float = 1e-6):
     """Class-balanced linear SVM with hinge loss."""
     svm = LinearSVC(
         featuresCol="features",
@@ -51,6 +51,7 @@ def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100):
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
+        tol=tol,
     )
     return svm.fit(train)
 
@@ -68,12 +69,16 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0):
     return model
 
 
-def fit(kind: str, train: DataFrame, c: float = 1.0, tol: float = 1e-6):
-    """Fit one model kind; cross-validation fits stop at a looser tolerance."""
+def fit(kind: str, train: DataFrame, c: float = 1.0, tol: float = 1e-4):
+    """Fit one model kind for cross-validation.
+
+    Fold scores only rank model families and strengths, so these fits stop at a looser
+    tolerance than the final model; each optimiser step is one pass over the rows.
+    """
     if kind == "logistic":
         return fit_logistic(train, c, max_iter=100, tol=tol)
     if kind == "svm":
-        return fit_linear_svm(train, c)
+        return fit_linear_svm(train, c, tol=tol)
     if kind == "naive_bayes":
         return fit_naive_bayes(train)
     raise ValueError(f"unknown model {kind}")
