@@ -22,28 +22,28 @@ _SUMMARY_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructF
 
 
 def _summarise(k: int):
+    """The per-partition summary step, self-contained so executors need not import this package."""
+
+    def reduce(counts: pd.Series) -> pd.Series:
+        # Keep the terms above the (k+1)-th largest count, each lowered by that count.
+        if len(counts) <= k:
+            return counts.astype("int64")
+        threshold = counts.nlargest(k + 1).iloc[-1]
+        return (counts[counts > threshold] - threshold).astype("int64")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
             part = batch["term"].value_counts()
             counts = part if counts.empty else counts.add(part, fill_value=0)
             if len(counts) > 8 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
+                counts = reduce(counts)
+        counts = reduce(counts)
         yield pd.DataFrame({"term": counts.index.astype(str), "n_est": counts.values.astype("int64")})
 
     return run
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the terms above the (k+1)-th largest count, each lowered by that count."""
-    if len(counts) <= k:
-        return counts.astype("int64")
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept.astype("int64")
-
-
 def frequent_terms(tokens: DataFrame, share: float = 0.001, error: float = 0.0005, col: str = "tokens") -> DataFrame:
     """Tokens whose count exceeds ``share`` of all occurrences, with estimates ``n_approx``.
 
