@@ -122,8 +122,9 @@ def top_vocabulary(spark: SparkSession, folder: str, study: Study = DEFAULT) ->
 
 def tfidf(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """TF-IDF weights of the vocabulary terms for every token row, in long form."""
-    feats = build_features(spark, folder, study)
-    return fx.tfidf_long(feats.rows, feats.vocab)
+    tokens = write_and_reload(remove_stopwords(spark, folder, study), new_work_dir(spark, "token_rows"))
+    vocab = fx.vocabulary_list(fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length))
+    return fx.tfidf_long(tokens, vocab, tokens.count())
 
 
 def class_weights(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
