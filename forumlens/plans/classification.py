@@ -267,3 +267,9 @@ def separability_over_time(spark: SparkSession, folder: str, study: Study = DEFA
         "month", "category", "recall_a", "recall_b", "balanced_accuracy", "smoothed"
     )
     return write_and_reload(out, f"{work}/monthly")
+
+
+def separability_on_stems(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """The classification job on stemmed token lists: the token preparation job's stems
+    feed the vocabulary, the features and every fit, as the study chains the two jobs."""
+    return separability_over_time(spark, folder, study, stemmed=True)

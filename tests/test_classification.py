@@ -96,3 +96,27 @@ def test_logistic_objective(spark):
     want = _newton(x, y, s, 0.1)
     got = np.append(model.coefficients.toArray(), model.intercept)
     assert np.allclose(got, want, atol=1e-4)
+
+
+def test_final_model_beats_chance_on_held_out_rows(spark, medium):
+    from forumlens.operators import evaluation as ev
+
+    pred = cl.predict_communities(spark, medium)
+    rows = tokens.remove_stopwords(spark, medium).count()
+    assert pred.count() == rk.sample_size(rows, 1_500_000)
+    assert pred.where("prediction NOT IN ('c/Harbor', 'c/HarborPolitics')").count() == 0
+    scores = {r["category"]: r for r in ev.balanced_accuracy(pred).collect()}
+    # Test rows took no part in the fit; text must tell the communities apart better than a coin.
+    assert scores["Test"]["balanced_accuracy"] > 0.6
+
+
+def test_stemmed_separability_laws(spark, small):
+    out = cl.separability_on_stems(spark, small).collect()
+    assert out and {r["category"] for r in out} <= {"Train", "Test"}
+    for r in out:
+        if r["recall_a"] is not None and r["recall_b"] is not None:
+            assert math.isclose(r["balanced_accuracy"], (r["recall_a"] + r["recall_b"]) / 2)
+        else:
+            assert r["balanced_accuracy"] is None
+        assert r["smoothed"] is None or 0.0 <= r["smoothed"] <= 1.0
+    assert len({(r["month"], r["category"]) for r in out}) == len(out)
