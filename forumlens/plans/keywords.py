@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlens.config import DEFAULT, Study
 from forumlens.operators import activity as act
 from forumlens.operators import text as txt
-from forumlens.plans.curation import CURATED_CTES, curated_corpus
+from forumlens.plans.curation import CURATED_CTES, curate_comments, curated_corpus
 from forumlens.session import new_work_dir, write_and_reload
 from forumlens.sources import tables
 
@@ -91,8 +91,14 @@ SELECT * FROM ranked WHERE rank <= 50
 
 
 def cleaned_comments(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
-    """Cleaned text of the curated comments (removal markers and blank results left out)."""
-    return txt.clean_text(curated_corpus(spark, folder, study), study)
+    """Cleaned text of the curated comments (removal markers and blank results left out).
+
+    The text jobs read the curated corpus as its stored stage table. Without that cut the
+    optimizer pushes the text filters (blank text, empty token lists) below the curation
+    joins, so the regular expressions would run on every raw row, once per branch that
+    scans the export, instead of once per curated comment.
+    """
+    return txt.clean_text(curate_comments(spark, folder, study), study)
 
 
 def stop_word_list(spark: SparkSession, folder: str) -> list[str]:
