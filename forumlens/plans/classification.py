@@ -94,17 +94,35 @@ def _token_source(spark: SparkSession, folder: str, study: Study, stemmed: bool)
     return remove_stopwords(spark, folder, study)
 
 
+def _token_stage(spark: SparkSession, folder: str, study: Study, stemmed: bool) -> tuple[DataFrame, list, int]:
+    """All token rows, stored; the vocabulary fitted on them; and their number."""
+    tokens = write_and_reload(_token_source(spark, folder, study, stemmed), new_work_dir(spark, "token_rows"))
+    vocabulary = fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length)
+    return tokens, fx.vocabulary_list(vocabulary), tokens.count()
+
+
 def build_features(spark: SparkSession, folder: str, study: Study = DEFAULT, stemmed: bool = False) -> Features:
     """Vocabulary and inverse document frequencies over all token rows, and every row's
     TF-IDF vector, stored in the work folder so the many fits that follow read it."""
-    tokens = write_and_reload(_token_source(spark, folder, study, stemmed), new_work_dir(spark, "token_rows"))
-    vocabulary = fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length)
-    vocab = fx.vocabulary_list(vocabulary)
-    n_rows = tokens.count()
+    tokens, vocab, n_rows = _token_stage(spark, folder, study, stemmed)
     vectors = fx.tfidf_vectors(tokens, vocab, n_rows).select("comment_id", "sub", "date", "features")
     return Features(write_and_reload(vectors, new_work_dir(spark, "features")), vocab)
 
 
+def sampled_features(spark: SparkSession, folder: str, study: Study = DEFAULT, stemmed: bool = False) -> Features:
+    """The sample, split into train and test rows, with TF-IDF vectors.
+
+    Vocabulary and inverse document frequencies are fitted on all token rows (two
+    aggregations), but only the sampled rows are vectorised and stored: the sample has a
+    fixed size, so the model work does not grow with the corpus.
+    """
+    tokens, vocab, n_rows = _token_stage(spark, folder, study, stemmed)
+    sample = rk.sample_exact(tokens, study.sample_size, study.seed)
+    split = rk.train_test_split(sample, study.test_fraction, study.seed)
+    vectors = fx.tfidf_vectors(split, vocab, n_rows).select("comment_id", "sub", "date", "category", "features")
+    return Features(write_and_reload(vectors, new_work_dir(spark, "sample_features")), vocab)
+
+
 def _split(spark: SparkSession, rows: DataFrame, study: Study) -> DataFrame:
     sample = rk.sample_exact(rows, study.sample_size, study.seed)
     split = rk.train_test_split(sample, study.test_fraction, study.seed)
@@ -186,9 +204,8 @@ def fit_naive_bayes(spark: SparkSession, folder: str, study: Study = DEFAULT) ->
 
 
 def _folded(spark: SparkSession, folder: str, study: Study) -> tuple[DataFrame, Features]:
-    feats = build_features(spark, folder, study)
-    split = _split(spark, feats.rows, study)
-    train = split.where(F.col("category") == "Train")
+    feats = sampled_features(spark, folder, study)
+    train = feats.rows.where(F.col("category") == "Train")
     folded = rk.stratified_folds(train, study.n_folds, study.seed)
     return write_and_reload(folded, new_work_dir(spark, "folds")), feats
 
@@ -243,9 +260,8 @@ def _predictions(spark: SparkSession, feats: Features, split: DataFrame, study:
 def predict_communities(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """Predicted community of every sampled comment by the final model (C = 0.1, fitted on
     the train rows and stored), with the split each row belongs to."""
-    feats = build_features(spark, folder, study)
-    split = _split(spark, feats.rows, study)
-    return _predictions(spark, feats, split, study, study.final_c)
+    feats = sampled_features(spark, folder, study)
+    return _predictions(spark, feats, feats.rows, study, study.final_c)
 
 
 def separability_over_time(spark: SparkSession, folder: str, study: Study = DEFAULT, stemmed: bool = False) -> DataFrame:
@@ -256,8 +272,8 @@ def separability_over_time(spark: SparkSession, folder: str, study: Study = DEFA
     The final model uses ``study.final_c``, the strength the study settled on; the grid's
     choice is recorded for comparison.
     """
-    feats = build_features(spark, folder, study, stemmed)
-    split = _split(spark, feats.rows, study)
+    feats = sampled_features(spark, folder, study, stemmed)
+    split = feats.rows
     folded = rk.stratified_folds(split.where(F.col("category") == "Train"), study.n_folds, study.seed)
     work = new_work_dir(spark, "separability")
     write_and_reload(_grid(spark, write_and_reload(folded, f"{work}/folds"), study), f"{work}/model_selection")
