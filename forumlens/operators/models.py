@@ -95,13 +95,14 @@ def cross_validate(
     runs: list[tuple[str, float]],
     k: int,
     label: str = "sub",
-    parallelism: int = 8,
+    parallelism: int = 32,
 ) -> list[tuple[str, float, int, float]]:
     """Balanced accuracy of each ``(model, C)`` on each of ``k`` folds.
 
     ``folded`` has features, ``label`` and ``fold``. Each fit uses the other folds, with
-    class weights recomputed on them. Fits are independent Spark jobs, run a few at a
-    time so the cluster stays busy between the short jobs of small fits.
+    class weights recomputed on them. Fits are independent Spark jobs, all submitted at
+    once (up to ``parallelism``): each optimiser step is a short job, and concurrent fits
+    keep the cluster busy while one fit's step waits on scheduling.
     """
     def one(task):
         kind, c, fold = task
@@ -117,5 +118,5 @@ def cross_validate(
             train.unpersist()
 
     tasks = [(kind, c, fold) for kind, c in runs for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         return list(pool.map(one, tasks))
