@@ -76,6 +76,11 @@ def text_frequency(df: DataFrame, col: str = "comment") -> DataFrame:
     )
 
 
+def text_hashes(text: F.Column) -> dict[str, F.Column]:
+    """Two seeded 64-bit hashes of a text, together a 128-bit fingerprint."""
+    return {"_h1": F.xxhash64(text), "_h2": F.xxhash64(F.lit("second"), text)}
+
+
 def drop_repeated_texts(
     df: DataFrame,
     col: str = "comment",
@@ -86,18 +91,34 @@ def drop_repeated_texts(
 
     No copy of a repeated text survives; rows equal to ``exempt`` always stay. Input rows
     that are exact copies (equal ``key``) count once, and the output holds one row per key.
+
+    Texts run to many thousands of characters, so they are not shuffled to find repeats.
+    Rows are grouped by a 128-bit hash of the text (two seeded 64-bit hashes): equal texts
+    always share a hash, so a hash carried by one comment only marks a unique text. Only
+    the rows of hashes shared by several comments (repeated texts, or in principle two
+    texts whose hashes collide) are grouped again by their exact text, which keeps the
+    result exact while almost all of the shuffled bytes are hashes.
     """
     texts = df.where(F.col(col).isNotNull())
     exempt_rows = texts.where(F.col(col) == F.lit(exempt))
-    others = texts.where(F.col(col) != F.lit(exempt))
-    repeated = (
-        others.groupBy(col)
+    others = texts.where(F.col(col) != F.lit(exempt)).withColumns(text_hashes(F.col(col)))
+    hashes = ["_h1", "_h2"]
+    shared = (
+        others.groupBy(*hashes)
         .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
         .where(F.col("_lo") != F.col("_hi"))
+        .select(*hashes)
+    )
+    unique = others.join(shared, hashes, "left_anti")
+    candidates = others.join(shared, hashes, "left_semi")
+    single_texts = (
+        candidates.groupBy(col)
+        .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+        .where(F.col("_lo") == F.col("_hi"))
         .select(col)
     )
-    kept = others.join(repeated, col, "left_anti").dropDuplicates([col, key])
-    return kept.unionByName(exempt_rows.dropDuplicates([key]))
+    kept = unique.unionByName(candidates.join(single_texts, col, "left_semi"))
+    return kept.dropDuplicates([*hashes, key]).drop(*hashes).unionByName(exempt_rows.dropDuplicates([key]))
 
 
 def with_day(df: DataFrame, source: str = "created_utc", name: str = "date") -> DataFrame:

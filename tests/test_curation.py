@@ -59,3 +59,43 @@ def test_approximate_authors_close(spark, medium):
             assert got[k] == exact
         else:
             assert abs(got[k] - exact) <= 0.1 * exact
+
+
+def _repeated_texts_by_brute_force(rows, exempt="[removed]"):
+    """Reference result in plain Python: one row per key; null texts go; a text on more
+    than one comment goes entirely, except the exempt marker."""
+    by_key = {}
+    for key, text in rows:
+        by_key.setdefault(key, text)
+    comments_per_text = {}
+    for key, text in by_key.items():
+        if text is not None:
+            comments_per_text.setdefault(text, set()).add(key)
+    return sorted(
+        (key, text)
+        for key, text in by_key.items()
+        if text is not None and (text == exempt or len(comments_per_text[text]) == 1)
+    )
+
+
+@pytest.mark.parametrize("colliding", [False, True], ids=["real-hashes", "forced-collisions"])
+def test_drop_repeated_texts_by_brute_force(spark, monkeypatch, colliding):
+    from pyspark.sql import functions as F
+
+    from forumlens.operators import curate as cur
+
+    if colliding:
+        # Every text of the same length shares a fingerprint, so the exact recheck decides.
+        monkeypatch.setattr(
+            cur, "text_hashes", lambda t: {"_h1": F.length(t).cast("long"), "_h2": F.lit(0).cast("long")}
+        )
+    # Made-up comments: exact copies of one row, repeated texts, texts of equal length,
+    # the removal marker repeated, nulls, and case and blank variants.
+    rows = [
+        (1, "hello"), (1, "hello"), (2, "world"), (3, "hello"), (4, "abcde"), (5, "[removed]"),
+        (6, "[removed]"), (6, "[removed]"), (7, None), (8, "Hello"), (9, " hello"), (10, "x" * 5000),
+        (11, "y" * 5000), (12, "y" * 5000), (13, ""), (14, ""), (15, "é"), (16, "e"), (17, "zz"),
+    ]
+    df = spark.createDataFrame(rows, "comment_id bigint, comment string")
+    got = sorted(tuple(r) for r in cur.drop_repeated_texts(df).select("comment_id", "comment").collect())
+    assert got == _repeated_texts_by_brute_force(rows)
