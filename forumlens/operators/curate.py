@@ -66,14 +66,26 @@ def exclude_authors(df: DataFrame, names: tuple[str, ...] = DEFAULT.excluded_aut
 def text_frequency(df: DataFrame, col: str = "comment") -> DataFrame:
     """Each row with ``n_same_text``: rows carrying exactly the same text (0 for null).
 
-    ``df`` must hold one row per comment. The counts come from an aggregation joined back
-    on the text; a window partitioned by text would send a hot text to one task.
+    ``df`` must hold one row per comment. Counts are aggregations joined back, never a
+    window partitioned by text (a hot text would land in one task). As in
+    :func:`drop_repeated_texts`, rows are counted by text fingerprint first; a fingerprint
+    seen once is a count of one, and only rows of shared fingerprints are counted again
+    by their exact text, so long texts are rarely shuffled.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_same_text"))
-    return (
-        df.join(counts, col, "left")
-        .withColumn("n_same_text", F.coalesce(F.col("n_same_text"), F.lit(0)).cast("bigint"))
+    hashes = list(text_hashes(F.col(col)))
+    keyed = df.withColumns(text_hashes(F.col(col)))
+    by_hash = (
+        keyed.where(F.col(col).isNotNull()).groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    with_hash_counts = keyed.join(by_hash, hashes, "left")
+    single = with_hash_counts.where(F.col("_n").isNull() | (F.col("_n") == 1)).withColumn(
+        "n_same_text", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     )
+    shared = with_hash_counts.where(F.col("_n") > 1)
+    exact = shared.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n_same_text"))
+    recounted = shared.join(exact, col, "inner")
+    out = single.drop("_n").unionByName(recounted.drop("_n"))
+    return out.select(*df.columns, "n_same_text")
 
 
 def text_hashes(text: F.Column) -> dict[str, F.Column]:

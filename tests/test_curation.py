@@ -99,3 +99,23 @@ def test_drop_repeated_texts_by_brute_force(spark, monkeypatch, colliding):
     df = spark.createDataFrame(rows, "comment_id bigint, comment string")
     got = sorted(tuple(r) for r in cur.drop_repeated_texts(df).select("comment_id", "comment").collect())
     assert got == _repeated_texts_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("colliding", [False, True], ids=["real-hashes", "forced-collisions"])
+def test_text_frequency_by_brute_force(spark, monkeypatch, colliding):
+    from pyspark.sql import functions as F
+
+    from forumlens.operators import curate as cur
+
+    if colliding:
+        # Every text of the same length shares a fingerprint, so the exact recount decides.
+        monkeypatch.setattr(
+            cur, "text_hashes", lambda t: {"_h1": F.length(t).cast("long"), "_h2": F.lit(0).cast("long")}
+        )
+    # Made-up comments, one row per comment: repeats, equal lengths, nulls, case variants.
+    rows = [(1, "hello"), (2, "world"), (3, "hello"), (4, None), (5, None), (6, "Hello"), (7, ""), (8, ""), (9, "abc")]
+    df = spark.createDataFrame(rows, "comment_id bigint, comment string")
+    got = sorted(tuple(r) for r in cur.text_frequency(df).select("comment_id", "comment", "n_same_text").collect())
+    texts = [t for _, t in rows if t is not None]
+    want = sorted((k, t, 0 if t is None else texts.count(t)) for k, t in rows)
+    assert got == want
