@@ -57,3 +57,20 @@ def test_stemming_has_no_python_step(spark):
     plan = stem_words(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert stem_words(df).select(F.col("stem")).first()[0] == "poni"
+
+
+def test_stem_corpus_same_with_and_without_broadcast(spark, monkeypatch):
+    from forumlens.operators import stemming
+
+    rows = [
+        (1, "a", ["running", "cats", "running", "ponies"]),
+        (2, None, ["caresses"]),
+        (3, "b", ["sky", "skies", "happy", "cats"]),
+    ]
+    df = spark.createDataFrame(rows, "comment_id bigint, sub string, tokens array<string>")
+    broadcast = sorted(tuple(r) for r in stemming.stem_corpus(df).collect())
+    monkeypatch.setattr(stemming, "MAX_BROADCAST_WORDS", 0)
+    shuffled = sorted(tuple(r) for r in stemming.stem_corpus(df).collect())
+    assert broadcast == shuffled
+    assert broadcast[0] == (1, "a", ["run", "cat", "run", "poni"])
+    assert broadcast[1] == (2, None, ["caress"])
