@@ -62,7 +62,7 @@ def test_approximate_authors_close(spark, medium):
 
 
 def _repeated_texts_by_brute_force(rows, exempt="[removed]"):
-    """Reference result in plain Python: one row per key; null texts go; a text on more
+    """Expected result in plain Python: one row per key; null texts go; a text on more
     than one comment goes entirely, except the exempt marker."""
     by_key = {}
     for key, text in rows:
