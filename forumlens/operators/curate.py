@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from forumlens.config import DEFAULT, Study
 from forumlens.functions.text import relabel
 from forumlens.functions.time import epoch_to_day
+from forumlens.session import new_work_dir, write_and_reload
+
+# Shared links up to this many (about 100 bytes each) are shipped to every task.
+MAX_BROADCAST_URLS = 1_000_000
 
 CURATED_COLUMNS = ("comment_id", "sub", "date", "post_id", "author", "comment", "score", "url")
 
@@ -155,9 +159,18 @@ def relabel_communities(df: DataFrame, study: Study = DEFAULT, col: str = "sub")
     return df.withColumn(col, relabel(col, study.relabel_pairs))
 
 
+def stored_shared_urls(raw: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """The shared links, stored, and hinted for broadcast when their stored row count is at
+    most ``MAX_BROADCAST_URLS``: then no raw row is shuffled to filter by link, and the
+    megathread's link never concentrates rows in one task. Larger sets are joined by
+    link, with adaptive execution splitting the skewed partitions."""
+    urls = write_and_reload(shared_urls(raw, study), new_work_dir(raw.sparkSession, "shared_urls"))
+    return F.broadcast(urls) if urls.count() <= MAX_BROADCAST_URLS else urls
+
+
 def curate(raw: DataFrame, study: Study = DEFAULT) -> DataFrame:
     """The curated corpus: shared links, no bot, no repeated text, study window, labels."""
-    urls = shared_urls(raw, study)
+    urls = stored_shared_urls(raw, study)
     linked = shared_link_filter(raw, urls)
     human = exclude_authors(linked, study.excluded_authors)
     unique = drop_repeated_texts(human, "comment", study.removed_marker)

@@ -119,3 +119,10 @@ def test_text_frequency_by_brute_force(spark, monkeypatch, colliding):
     texts = [t for _, t in rows if t is not None]
     want = sorted((k, t, 0 if t is None else texts.count(t)) for k, t in rows)
     assert got == want
+
+
+def test_curated_same_when_links_are_joined_without_broadcast(spark, small, monkeypatch):
+    from forumlens.operators import curate as cur
+
+    monkeypatch.setattr(cur, "MAX_BROADCAST_URLS", 0)
+    assert_same_rows(curation.curated_corpus(spark, small), duck(small), curation.CURATED_COMMENTS_SQL)
