@@ -120,3 +120,26 @@ def test_stemmed_separability_laws(spark, small):
             assert r["balanced_accuracy"] is None
         assert r["smoothed"] is None or 0.0 <= r["smoothed"] <= 1.0
     assert len({(r["month"], r["category"]) for r in out}) == len(out)
+
+
+def test_tfidf_long_by_brute_force(spark):
+    from forumlens.operators import features as fx
+
+    rows = [
+        (1, ["aa", "bb", "aa", "zz"]),
+        (2, ["bb"]),
+        (3, ["zz", "qq"]),
+        (4, ["aa", "aa", "aa"]),
+    ]
+    tokens = spark.createDataFrame(rows, "comment_id bigint, tokens array<string>")
+    vocab = [("aa", 2), ("bb", 2), ("zz", 2)]
+    got = {(r["comment_id"], r["term"]): r["weight"] for r in fx.tfidf_long(tokens, vocab, len(rows)).collect()}
+    want = {}
+    for cid, toks in rows:
+        raw = {t: toks.count(t) * (math.log((1 + len(rows)) / (1 + d)) + 1) for t, d in vocab if t in toks}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        want.update({(cid, t): v / norm for t, v in raw.items()})
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k]) for k in want)
+    for cid in {c for c, _ in got}:
+        assert math.isclose(sum(w * w for (c, _), w in got.items() if c == cid), 1.0)
