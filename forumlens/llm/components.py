@@ -1,0 +1,39 @@
+"""Connected components of a large graph of links, in rounds of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forumlens.session import new_work_dir, write_and_reload
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to, for every node that is not a root.
+
+    ``links`` has ``a`` and ``b``; direction, repeats and links of a node to itself do not
+    matter. Each round ties every node's neighbours to the smallest of them, first the larger
+    ones and then the smaller ones, until all links point straight to a root. Each round is
+    stored, so a lost executor costs one round at most.
+    """
+    spark = links.sparkSession
+    work = new_work_dir(spark, "components")
+    edges = write_and_reload(
+        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), f"{work}/0"
+    )
+    step = 0
+    while True:
+        parents = edges.groupBy("node").agg(F.count("*").alias("n"))
+        inner = edges.join(parents.select(F.col("node").alias("root")), "root", "left_semi")
+        if parents.where("n > 1").isEmpty() and inner.isEmpty():
+            return edges
+        step += 1
+        both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        tied = larger.join(least, "node")
+        smaller = tied.select("node", F.col("least").alias("root")).unionAll(
+            tied.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        )
+        edges = write_and_reload(smaller.distinct(), f"{work}/{step}")
