@@ -7,8 +7,9 @@ similarity of 0.75 a pair misses all 32 bands five times in a million.
 
 Equal word sequences are one class from the start. In each bucket every class is compared with
 the smallest one only, so a bucket gives as many pairs as it has members. Where a bucket still
-holds classes that are not connected after that, its unconnected pairs are compared as well, so
-the star shape loses no link. Links are confirmed on full shingle sets.
+holds classes that are not connected after that, its members are joined on their rarest
+shingles, of which similar sets must share one, so the star shape loses no link. Links are
+confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -108,6 +109,39 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(similar(_word_hashes(F.col("left")), _word_hashes(F.col("right")))).select("a", "b").distinct()
 
 
+def unconnected_pairs(docs: DataFrame, members: DataFrame, path: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of members with different ``root`` that can be similar.
+
+    With shingles in one order, rare ones first, two similar sets share one of the first
+    quarter of either. Shingles that occur once cannot be shared and only fill that quarter,
+    so variants of one text meet only over changes that they have in common.
+    """
+
+    @F.pandas_udf("array<long>")
+    def shingle_set(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t).view(np.int64) for t in texts])
+
+    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    sets = write_and_reload(texts.select("doc_id", "root", shingle_set(_word_hashes(F.col("text"))).alias("shingles")), path)
+    spread = sets.select("doc_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = spread.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    # ceil(n * SIMILARITY / 100) in whole numbers.
+    first = F.col("n") - F.floor((F.col("n") * SIMILARITY + 99) / 100).cast("int") + 1
+    rare = (
+        spread.join(shared, "shingle")
+        .groupBy("doc_id", "root", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("used"))
+        .withColumn("take", first - (F.col("n") - F.size("used")))
+        .where("take > 0")
+        .select("doc_id", "root", "n", F.explode(F.slice("used", F.lit(1), F.col("take"))).alias("u"))
+        .select("doc_id", "root", "n", "u.shingle")
+    )
+    one = rare.select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+    two = rare.select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
+    fits = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    return one.join(two, "shingle").where((F.col("root_a") < F.col("root_b")) & fits).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
@@ -127,14 +161,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = write_and_reload(confirmed(stars, docs), f"{work}/links")
     roots = connected_components(links)
 
-    # Buckets that still hold several components: compare what is not connected yet.
+    # Buckets that still hold several components: their members may have links past the centre.
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").where("doc_id <> centre"), f"{work}/open")
-    one = open_members.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("n_a"))
-    two = open_members.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"))
-    fits = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    rest = write_and_reload(one.join(two, "bucket").where((F.col("root_a") < F.col("root_b")) & fits).select("a", "b").distinct(), f"{work}/rest")
+    open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").select("doc_id", "root").distinct(), f"{work}/open")
+    rest = write_and_reload(unconnected_pairs(docs, open_members, f"{work}/sets"), f"{work}/rest")
     if not rest.isEmpty():
         more = write_and_reload(confirmed(rest, docs), f"{work}/more_links")
         if not more.isEmpty():

@@ -131,6 +131,8 @@ def _compare_pieces(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``low``, ``high``: ranges of byte places whose next 100 bytes also start earlier."""
     spark = docs.sparkSession
+    # Every step is stored, so its shuffle files can go as soon as it is done.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     work = new_work_dir(spark, "repeats")
     texts = docs.select("doc_id", "text")
     filed = write_and_reload(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_file_pieces, _PIECES), f"{work}/pieces")
