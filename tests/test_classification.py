@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from forumlens.operators import models as md
 from forumlens.operators import ranking as rk
 from forumlens.plans import classification as cl

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from forumlens.plans import activity, crossover, curation
 
 CASES = [
@@ -41,7 +41,7 @@ def test_job_matches_sql(spark, medium, job, sql):
 
 
 def test_curated_on_odd_rows(spark):
-    from conftest import data_folder
+    from table_checks import data_folder
 
     folder = data_folder("odd")
     assert_same_rows(curation.curate_comments(spark, folder), duck(folder), curation.CURATED_COMMENTS_SQL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_folder, duck
+from table_checks import assert_same_rows, data_folder, duck
 from forumlens.plans import ingest
 
 CASES = [

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from forumlens.plans import streams
 from forumlens.sources import tables
 from forumlens.streaming import jobs

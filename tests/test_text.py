@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from forumlens.functions import text as tx
 from forumlens.plans import keywords, tokens
 
