@@ -121,7 +121,8 @@ def category_share(df: DataFrame, by: str = "sub") -> DataFrame:
 
 def period_days(periods: DataFrame) -> DataFrame:
     """One row per (period, day) strictly inside each period's bounds."""
-    return periods.select(
+    # A sequence would count backwards where no day lies inside.
+    return periods.where(F.date_diff("before", "after") > 1).select(
         "period",
         F.explode(F.sequence(F.date_add("after", 1), F.date_sub("before", 1))).alias("date"),
     )

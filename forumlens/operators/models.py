@@ -25,7 +25,15 @@ def _weight_sum(train: DataFrame) -> float:
     return float(train.agg(F.sum("weight")).first()[0])
 
 
-def fit_logistic(train: DataFrame, c: float, max_iter: int = 200, tol: float = 1e-9):
+def _converged(model, max_iter: int):
+    """The model, unless its fit was cut off at the step limit."""
+    steps = model.summary().totalIterations if callable(model.summary) else model.summary.totalIterations
+    if steps >= max_iter:
+        raise RuntimeError(f"{type(model).__name__} did not converge in {max_iter} steps")
+    return model
+
+
+def fit_logistic(train: DataFrame, c: float, max_iter: int = 10_000, tol: float = 1e-9):
     """Class-balanced L2 logistic regression; ``train`` has features, label and weight."""
     lr = LogisticRegression(
         featuresCol="features",
@@ -38,10 +46,10 @@ def fit_logistic(train: DataFrame, c: float, max_iter: int = 200, tol: float = 1
         maxIter=max_iter,
         tol=tol,
     )
-    return lr.fit(train)
+    return _converged(lr.fit(train), max_iter)
 
 
-def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100, tol: float = 1e-6):
+def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 10_000, tol: float = 1e-6):
     """Class-balanced linear SVM with hinge loss."""
     svm = LinearSVC(
         featuresCol="features",
@@ -53,7 +61,7 @@ def fit_linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 100, tol: f
         maxIter=max_iter,
         tol=tol,
     )
-    return svm.fit(train)
+    return _converged(svm.fit(train), max_iter)
 
 
 def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0):
@@ -69,16 +77,12 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0):
     return model
 
 
-def fit(kind: str, train: DataFrame, c: float = 1.0, tol: float = 1e-4):
-    """Fit one model kind for cross-validation.
-
-    Fold scores only rank model families and strengths, so these fits stop at a looser
-    tolerance than the final model; each optimiser step is one pass over the rows.
-    """
+def fit(kind: str, train: DataFrame, c: float = 1.0):
+    """Fit one model kind for cross-validation; a fit that does not converge is an error."""
     if kind == "logistic":
-        return fit_logistic(train, c, max_iter=100, tol=tol)
+        return fit_logistic(train, c, tol=1e-7)
     if kind == "svm":
-        return fit_linear_svm(train, c, tol=tol)
+        return fit_linear_svm(train, c)
     if kind == "naive_bayes":
         return fit_naive_bayes(train)
     raise ValueError(f"unknown model {kind}")

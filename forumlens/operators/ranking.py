@@ -45,6 +45,8 @@ def smallest_by_hash(df: DataFrame, n: int, salt: str, key: str = "comment_id")
         raise ValueError(f"cannot take {n} rows from {total}")
     if n == total:
         return df
+    if n == 0:
+        return df.limit(0)
     bits = _bits_for(total)
     keyed = df.withColumn("_h", salted_hash(salt, key)).withColumn("_b", _bucket(F.col("_h"), bits))
     boundary = _boundary_bucket(keyed, n)

@@ -58,10 +58,6 @@ def remove_stopwords(tokens: DataFrame, words: list[str], col: str = "tokens") -
     return out.where(F.size(col) > 0).select(*tokens.columns)
 
 
-def _lower_words(words: list[str]) -> Column:
-    return F.lit(sorted({w.lower() for w in words}))
-
-
 def keyword_words(cleaned: DataFrame, col: str = "clean") -> DataFrame:
     """Words of the keyword counts: split at spaces, digit-only words dropped, case kept."""
     words = tx.split_words(col)
@@ -119,8 +115,7 @@ def term_counts(
 
 
 def _unigram_counts(words: DataFrame, stop_words: list[str], by: tuple[str, ...], col: str):
-    stops = _lower_words(stop_words)
-    occurrences = words.select(*by, F.explode(col).alias("w")).where(~F.array_contains(stops, F.lower("w")))
+    occurrences = words.select(*by, F.explode(col).alias("w")).where(~F.lower("w").isin(stop_words))
     return _merge_plurals(_fuse_cases(occurrences, by, "w"), by)
 
 
@@ -150,7 +145,6 @@ def keywords_with_phrases(
     count is taken off both words. Terms whose count drops to zero or below are dropped.
     Output: ``(by, term, n, is_phrase, score)``.
     """
-    stops = _lower_words(stop_words)
     unigrams, forms = _unigram_counts(words, stop_words, by, col)
     # The count tables feed several joins below; store them once (reliable checkpoints in
     # the shared folder) rather than re-deriving them from the corpus for every branch.
@@ -166,7 +160,7 @@ def keywords_with_phrases(
                 F.slice(col, 2, F.greatest(F.size(col) - 1, F.lit(0))).alias("w2"),
             )
         ).alias("p"),
-    ).where(~F.array_contains(stops, F.lower("p.w1")) & ~F.array_contains(stops, F.lower("p.w2")))
+    ).where(~F.lower("p.w1").isin(stop_words) & ~F.lower("p.w2").isin(stop_words))
     bigram_occ = pairs.select(*by, F.concat_ws(" ", "p.w1", "p.w2").alias("b"))
     bigrams, _ = _merge_plurals(_fuse_cases(bigram_occ, by, "b"), by)
     bigrams = bigrams.checkpoint()

@@ -35,18 +35,22 @@ FROM flat f JOIN latest s ON f.post_id = s.post_id
 """
 
 
-def stream_raw_daily_counts(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+# Each job resumes where it stopped when it is given the ``work_dir`` of the run before; without
+# one it starts anew in a folder of its own.
+
+
+def stream_raw_daily_counts(spark: SparkSession, folder: str, study: Study = DEFAULT, work_dir: str | None = None) -> DataFrame:
     """Per-day comment counts kept current as the raw comment export arrives."""
-    return jobs.raw_daily_counts(spark, folder, new_work_dir(spark, "stream_daily_counts"))
+    return jobs.raw_daily_counts(spark, folder, work_dir or new_work_dir(spark, "stream_daily_counts"))
 
 
-def stream_post_upsert(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+def stream_post_upsert(spark: SparkSession, folder: str, study: Study = DEFAULT, work_dir: str | None = None) -> DataFrame:
     """The post store kept current as API pages land."""
-    return jobs.post_upsert(spark, folder, tables.posts(spark, folder), new_work_dir(spark, "stream_post_store"))
+    return jobs.post_upsert(spark, folder, tables.posts(spark, folder), work_dir or new_work_dir(spark, "stream_post_store"))
 
 
-def stream_thread_ingest(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+def stream_thread_ingest(spark: SparkSession, folder: str, study: Study = DEFAULT, work_dir: str | None = None) -> DataFrame:
     """The raw comment table appended to as comment threads land."""
     return jobs.thread_ingest(
-        spark, folder, tables.posts(spark, folder), new_work_dir(spark, "stream_threads"), study
+        spark, folder, tables.posts(spark, folder), work_dir or new_work_dir(spark, "stream_threads"), study
     )

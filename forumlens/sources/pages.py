@@ -1,38 +1,22 @@
 """Landed API pages: JSON bodies shaped ``{"data": [post, ...]}``, one row per page file.
 
-Bodies are parsed with a declared schema in permissive mode. A page is valid when its body
-is a JSON object whose ``data`` is an array; blank, cut-short, non-JSON or mistyped bodies
-are set aside in a quarantine table with a reason, so ingestion never drops a page
+A page is valid when its body is one JSON object whose ``data`` is an array, whatever its
+entries hold; blank, cut-short, non-JSON or mistyped bodies are set aside in a quarantine table with a reason, so ingestion never drops a page
 silently. Page files that landed twice (same ``page_id``) count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POST_ENTRY = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("url", T.StringType()),
-        # Some pages give the creation time as a float; it is truncated to whole seconds.
-        T.StructField("created_utc", T.DoubleType()),
-        T.StructField("author", T.StringType()),
-        T.StructField("score", T.LongType()),
-        T.StructField("permalink", T.StringType()),
-        T.StructField("community", T.StringType()),
-        T.StructField("num_comments", T.LongType()),
-    ]
-)
-
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("data", T.ArrayType(POST_ENTRY)),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
+# Fields are read as text and converted one by one, so an odd value costs no more than itself.
+POST_FIELDS = ("id", "title", "url", "created_utc", "author", "score", "permalink", "community", "num_comments")
+POST_ENTRY = T.StructType([T.StructField(name, T.StringType()) for name in POST_FIELDS])
+# Each entry of ``data`` stays JSON text.
+PAGE_LIST = T.ArrayType(T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))
+STRICT = {"allowSingleQuotes": "false"}
 
 ENTRY_COLUMNS = (
     "post_id", "title", "url", "created_utc", "author", "num_comments", "score", "permalink", "sub",
@@ -41,19 +25,19 @@ ENTRY_COLUMNS = (
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages (one per ``page_id``) with the parsed body ``_page`` and a ``valid`` flag."""
-    parsed = pages.dropDuplicates(["page_id"]).withColumn(
-        "_page",
-        F.from_json(
-            "body", PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-        ),
+    """Pages (one per ``page_id``) with its ``_entries`` (JSON texts) and a ``valid`` flag."""
+    # Inside brackets, text after the object makes the body malformed or a list of several.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGE_LIST, STRICT)
+    parsed = pages.dropDuplicates(["page_id"]).withColumn("_bodies", bodies)
+    valid = (F.size("_bodies") == 1) & F.get("_bodies", F.lit(0))["data"].isNotNull()
+    return parsed.select(
+        *pages.columns, F.get("_bodies", F.lit(0))["data"].alias("_entries"), F.coalesce(valid, F.lit(False)).alias("valid")
     )
-    valid = (
-        F.col("_page").isNotNull()
-        & F.col("_page._corrupt").isNull()
-        & F.col("_page.data").isNotNull()
-    )
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def _whole(name: str) -> Column:
+    """A number given as an integer, a float or text, truncated to a whole number."""
+    return F.coalesce(F.col(name).try_cast("bigint"), F.col(name).try_cast("double").try_cast("bigint"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -70,15 +54,17 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def page_entries(parsed: DataFrame) -> DataFrame:
     """One row per post object of every valid page, with the page's id and fetch time."""
-    entries = parsed.where(F.col("valid")).select("page_id", "fetched_at", F.inline("_page.data"))
+    texts = parsed.where(F.col("valid")).select("page_id", "fetched_at", F.explode("_entries").alias("entry"))
+    entries = texts.where(F.col("entry").startswith("{")).select("page_id", "fetched_at", F.from_json("entry", POST_ENTRY, STRICT).alias("e"))
+    entries = entries.select("page_id", "fetched_at", "e.*")
     return entries.select(
         F.col("id").alias("post_id"),
         "title",
         "url",
-        F.col("created_utc").cast("bigint").alias("created_utc"),
+        _whole("created_utc").alias("created_utc"),
         "author",
-        "num_comments",
-        "score",
+        _whole("num_comments").alias("num_comments"),
+        _whole("score").alias("score"),
         "permalink",
         F.col("community").alias("sub"),
         "page_id",

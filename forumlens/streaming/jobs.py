@@ -38,15 +38,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet files of table ``name`` landing in ``folder`` (``<name>.parquet`` or
-    ``<name>-*.parquet``), as a stream with the table's declared schema."""
+    ``<name>-*.parquet``, each a file or a folder of files), as a stream with the table's declared schema."""
     sample = spark.read.parquet(f"{folder}/{name}*.parquet")
     return (
         spark.readStream.schema(sample.schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{name}*.parquet")
     )
 
 

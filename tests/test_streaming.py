@@ -44,3 +44,17 @@ def test_daily_counts_survive_restart(spark, medium):
     _land(spark, first.limit(50), landing, "raw_comments", 3)
     result = jobs.raw_daily_counts(spark, landing, work)
     assert_same_rows(result, duck(medium), streams.STREAM_RAW_DAILY_COUNTS_SQL)
+
+
+def test_tables_stored_as_folders_and_resumed(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_comments.parquet")
+    posts = spark.read.parquet(f"{small}/posts.parquet")
+    pages = spark.read.parquet(f"{small}/post_pages.parquet")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    raw.repartition(3).write.parquet(f"{landing}/raw_comments.parquet")
+    posts.repartition(3).write.parquet(f"{landing}/posts.parquet")
+    pages.where("page_id % 2 = 0").repartition(2).write.parquet(f"{landing}/post_pages.parquet")
+    assert_same_rows(streams.stream_raw_daily_counts(spark, landing), duck(small), streams.STREAM_RAW_DAILY_COUNTS_SQL)
+    streams.stream_post_upsert(spark, landing, work_dir=work)
+    pages.where("page_id % 2 = 1").repartition(2).write.mode("append").parquet(f"{landing}/post_pages.parquet")
+    assert_same_rows(streams.stream_post_upsert(spark, landing, work_dir=work), duck(small), streams.STREAM_POST_UPSERT_SQL)
