@@ -7,9 +7,10 @@ similarity of 0.75 a pair misses all 32 bands five times in a million.
 
 Equal word sequences are one class from the start. In each bucket every class is compared with
 the smallest one only, so a bucket gives as many pairs as it has members. Where a bucket still
-holds classes that are not connected after that, its members are joined on their rarest
-shingles, of which similar sets must share one, so the star shape loses no link. Links are
-confirmed on full shingle sets.
+holds classes that are not connected after that, its members get finer buckets, of twelve out of
+4,096 bins. Texts that are half alike seldom share one of those, similar ones share eleven on
+average. Each finer bucket compares its members with one of them, drawn anew in every round,
+until a round finds no link. Links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from forumlens.session import new_work_dir, table_path, write_and_reload
 SHINGLE = 5
 #: Least similarity, in per cent.
 SIMILARITY = 75
+#: Bins of a signature, a power of two, and bins in a band.
 BINS = 128
 BAND = 4
+FINE_BINS = 4096
+FINE_BAND = 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: For each bin, the order in which it looks for a full bin.
-_BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -52,20 +54,28 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(_mix(key))
 
 
-def bands(found: np.ndarray) -> np.ndarray:
+def _lenders(empty: np.ndarray, full: np.ndarray) -> np.ndarray:
+    """The full bin that each empty one borrows from: the first in an order of its own."""
+    rank = (empty.astype(np.uint32)[:, None] << np.uint32(16)) | full.astype(np.uint32)
+    for factor in (0x85EBCA6B, 0xC2B2AE35):
+        rank ^= rank >> np.uint32(15)
+        rank *= np.uint32(factor)
+    return full[(rank ^ (rank >> np.uint32(16))).argmin(axis=1)]
+
+
+def bands(found: np.ndarray, n_bins: int = BINS, band: int = BAND) -> np.ndarray:
     """One bucket key per band of the signature of a non-empty shingle set."""
-    bins = (found >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    bins = (found >> np.uint64(64 - n_bins.bit_length() + 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    full = np.zeros(BINS, dtype=bool)
-    full[bins[first]] = True
-    signature = np.zeros(BINS, dtype=np.uint64)
-    signature[bins[first]] = found[first]
-    empty = np.flatnonzero(~full)
+    full = bins[first]
+    signature = np.zeros(n_bins, dtype=np.uint64)
+    signature[full] = found[first]
+    empty = np.setdiff1d(np.arange(n_bins), full, assume_unique=True)
     if len(empty):
-        order = _BORROW[empty]
-        signature[empty] = signature[order[np.arange(len(empty)), full[order].argmax(axis=1)]]
-    key = np.arange(BINS // BAND, dtype=np.uint64)
-    for column in signature.reshape(-1, BAND).T:
+        signature[empty] = signature[_lenders(empty, full)]
+    count = n_bins // band
+    key = np.arange(count, dtype=np.uint64)
+    for column in signature[: count * band].reshape(-1, band).T:
         key = _mix(key * _ODD + column)
     return key.view(np.int64)
 
@@ -109,37 +119,29 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(similar(_word_hashes(F.col("left")), _word_hashes(F.col("right")))).select("a", "b").distinct()
 
 
-def unconnected_pairs(docs: DataFrame, members: DataFrame, path: str) -> DataFrame:
-    """Pairs (``a``, ``b``) of members with different ``root`` that can be similar.
-
-    With shingles in one order, rare ones first, two similar sets share one of the first
-    quarter of either. Shingles that occur once cannot be shared and only fill that quarter,
-    so variants of one text meet only over changes that they have in common.
-    """
+def link_past_centres(docs: DataFrame, members: DataFrame, roots: DataFrame, work: str) -> DataFrame:
+    """``roots`` with the links that ``members`` (``doc_id``, ``root``) of mixed buckets have among themselves."""
 
     @F.pandas_udf("array<long>")
-    def shingle_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).view(np.int64) for t in texts])
-
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    sets = write_and_reload(texts.select("doc_id", "root", shingle_set(_word_hashes(F.col("text"))).alias("shingles")), path)
-    spread = sets.select("doc_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = spread.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    # ceil(n * SIMILARITY / 100) in whole numbers.
-    first = F.col("n") - F.floor((F.col("n") * SIMILARITY + 99) / 100).cast("int") + 1
-    rare = (
-        spread.join(shared, "shingle")
-        .groupBy("doc_id", "root", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("used"))
-        .withColumn("take", first - (F.col("n") - F.size("used")))
-        .where("take > 0")
-        .select("doc_id", "root", "n", F.explode(F.slice("used", F.lit(1), F.col("take"))).alias("u"))
-        .select("doc_id", "root", "n", "u.shingle")
-    )
-    one = rare.select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
-    two = rare.select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
-    fits = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    return one.join(two, "shingle").where((F.col("root_a") < F.col("root_b")) & fits).select("a", "b").distinct()
+    def fine_buckets(texts: pd.Series) -> pd.Series:
+        return pd.Series([bands(shingles(t), FINE_BINS, FINE_BAND) for t in texts])
+
+    texts = docs.select("doc_id", "text").where(F.size(words_of(F.col("text"), SPACE)) > 0).join(members, "doc_id")
+    spread = write_and_reload(texts.select("doc_id", "root", F.explode(fine_buckets(_word_hashes(F.col("text")))).alias("bucket")), f"{work}/fine")
+    mixed = spread.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    fine = write_and_reload(spread.join(mixed, "bucket").drop("root"), f"{work}/fine_mixed")
+    step = 0
+    while True:
+        placed = fine.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        drawn = F.min_by(F.struct("doc_id", "root"), F.xxhash64("doc_id", "bucket", F.lit(step)))
+        centres = placed.groupBy("bucket").agg(drawn.alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        pairs = placed.join(centres.select("bucket", "centre"), "bucket").where(F.col("root") != F.col("centre.root"))
+        pairs = write_and_reload(pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct(), f"{work}/pairs{step}")
+        links = write_and_reload(confirmed(pairs, docs), f"{work}/links{step}")
+        if links.isEmpty():
+            return roots
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(links))
+        step += 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,11 +167,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").select("doc_id", "root").distinct(), f"{work}/open")
-    rest = write_and_reload(unconnected_pairs(docs, open_members, f"{work}/sets"), f"{work}/rest")
-    if not rest.isEmpty():
-        more = write_and_reload(confirmed(rest, docs), f"{work}/more_links")
-        if not more.isEmpty():
-            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
+    if not open_members.isEmpty():
+        roots = link_past_centres(docs, open_members, roots, work)
 
     classed = signed.select("doc_id", "n_shingles", "class_key").join(classes, "class_key")
     return classed.join(roots, F.col("class_id") == F.col("node"), "left").select(
