@@ -8,7 +8,7 @@ similarity of 0.75 a pair misses all 32 bands five times in a million.
 Equal word sequences are one class from the start. In each bucket every class is compared with
 the smallest one only, so a bucket gives as many pairs as it has members. Where a bucket still
 holds classes that are not connected after that, its members get finer buckets, of twelve out of
-4,096 bins. Texts that are half alike seldom share one of those, similar ones share eleven on
+512 bins. Texts that are half alike seldom share one of those, similar ones share eleven on
 average. Each finer bucket compares its members with one of them, drawn anew in every round,
 until a round finds no link. Links are confirmed on full shingle sets.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,11 @@ SIMILARITY = 75
 #: Bins of a signature, a power of two, and bins in a band.
 BINS = 128
 BAND = 4
-FINE_BINS = 4096
-FINE_BAND = 12
+FINE_BINS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: The bins in each band; bands of the finer buckets draw theirs from all bins.
+_BANDS = np.arange(BINS).reshape(-1, BAND)
+_FINE_BANDS = np.array([np.random.default_rng(i).choice(FINE_BINS, 12, replace=False) for i in range(341)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -63,7 +66,7 @@ def _lenders(empty: np.ndarray, full: np.ndarray) -> np.ndarray:
     return full[(rank ^ (rank >> np.uint32(16))).argmin(axis=1)]
 
 
-def bands(found: np.ndarray, n_bins: int = BINS, band: int = BAND) -> np.ndarray:
+def bands(found: np.ndarray, n_bins: int = BINS, picked: np.ndarray = _BANDS) -> np.ndarray:
     """One bucket key per band of the signature of a non-empty shingle set."""
     bins = (found >> np.uint64(64 - n_bins.bit_length() + 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
@@ -73,9 +76,8 @@ def bands(found: np.ndarray, n_bins: int = BINS, band: int = BAND) -> np.ndarray
     empty = np.setdiff1d(np.arange(n_bins), full, assume_unique=True)
     if len(empty):
         signature[empty] = signature[_lenders(empty, full)]
-    count = n_bins // band
-    key = np.arange(count, dtype=np.uint64)
-    for column in signature[: count * band].reshape(-1, band).T:
+    key = np.arange(len(picked), dtype=np.uint64)
+    for column in signature[picked].T:
         key = _mix(key * _ODD + column)
     return key.view(np.int64)
 
@@ -87,15 +89,21 @@ def _word_hashes(text: Column) -> Column:
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_key`` (equal for equal word sequences), ``n_shingles`` and ``buckets``."""
 
-    @F.pandas_udf("n_shingles long, buckets array<long>")
+    @F.pandas_udf("sequence string, n_shingles long, buckets array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(t) for t in texts]
-        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "buckets": [bands(s) if len(s) else [] for s in sets]})
+        return pd.DataFrame(
+            {
+                "sequence": [xxhash.xxh3_128_hexdigest(np.ascontiguousarray(t, np.int64)) for t in texts],
+                "n_shingles": [len(s) for s in sets],
+                "buckets": [bands(s) if len(s) else [] for s in sets],
+            }
+        )
 
-    sequence = F.array_join(words_of(F.col("text"), SPACE), " ")
     # Documents without words are alone, each in a class of its own.
-    own = F.when(sequence != "", F.md5(sequence.cast("binary"))).otherwise(F.concat(F.lit("id "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
-    return docs.select("doc_id", own.alias("class_key"), sign(_word_hashes(F.col("text"))).alias("s")).select("doc_id", "class_key", "s.*")
+    own = F.when(F.col("s.n_shingles") > 0, F.col("s.sequence")).otherwise(F.concat(F.lit("id "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    signed = docs.select("doc_id", sign(_word_hashes(F.col("text"))).alias("s"))
+    return signed.select("doc_id", own.alias("class_key"), "s.n_shingles", "s.buckets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def link_past_centres(docs: DataFrame, members: DataFrame, roots: DataFrame, wor
 
     @F.pandas_udf("array<long>")
     def fine_buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([bands(shingles(t), FINE_BINS, FINE_BAND) for t in texts])
+        return pd.Series([bands(shingles(t), FINE_BINS, _FINE_BANDS) for t in texts])
 
     texts = docs.select("doc_id", "text").where(F.size(words_of(F.col("text"), SPACE)) > 0).join(members, "doc_id")
     spread = write_and_reload(texts.select("doc_id", "root", F.explode(fine_buckets(_word_hashes(F.col("text")))).alias("bucket")), f"{work}/fine")
