@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.config import DEFAULT, Study
-from forumlens.functions.time import day_number
+from forumlens.functions.time import day_number, month_start
 
 DAILY_METRICS = ("num_comments", "num_removed", "av_score", "pct_removed")
 
@@ -165,3 +165,76 @@ def top_posts_by_comments(curated: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("sub", "rank", "post_id", "n_comments", "n_authors")
     )
+
+
+def monthly_activity(curated: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """The measures of :func:`daily_activity` over whole months, ``month`` being the first day."""
+    months = curated.withColumn("date", month_start("date"))
+    return daily_activity(months, study).withColumnRenamed("date", "month")
+
+
+def link_reception(curated: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """Per link with comments in both communities: rows, mean score and removal percentage in
+    each, and the authors who commented on it in both.
+
+    Rows are first summed by link and author, so a link with very many comments arrives at
+    the second aggregation as partial sums.
+    """
+    removed = F.col("comment") == F.lit(study.removed_marker)
+    sides = {"a": F.col("sub") == study.label_a, "b": F.col("sub") == study.label_b}
+    per_author = curated.groupBy("url", "author").agg(
+        *[F.count_if(side).alias(f"n_{s}") for s, side in sides.items()],
+        *[F.sum(F.when(side, F.col("score"))).alias(f"score_{s}") for s, side in sides.items()],
+        *[F.count_if(side & removed).alias(f"removed_{s}") for s, side in sides.items()],
+    )
+    in_both = F.col("author").isNotNull() & (F.col("n_a") > 0) & (F.col("n_b") > 0)
+    per_link = per_author.groupBy("url").agg(
+        *[F.sum(f"{name}_{s}").alias(f"{name}_{s}") for name in ("n", "score", "removed") for s in sides],
+        F.count_if(in_both).alias("n_authors_both"),
+    )
+    return per_link.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
+        "url",
+        "n_a",
+        "n_b",
+        *[(F.col(f"score_{s}") / F.col(f"n_{s}")).alias(f"av_score_{s}") for s in sides],
+        *[removal_rate(f"removed_{s}", f"n_{s}").alias(f"pct_removed_{s}") for s in sides],
+        "n_authors_both",
+    )
+
+
+def links_in_rank_order(curated: DataFrame) -> DataFrame:
+    """``sub``, ``url``, ``n_comments`` and ``part``: links dealt out in order of their rank.
+
+    Within a community, every link of a lower ``part`` ranks before those of a higher one.
+    ``part`` depends on the run: store the result before using it twice.
+    """
+    links = curated.groupBy("sub", "url").agg(F.count(F.lit(1)).alias("n_comments"))
+    return links.repartitionByRange("sub", F.desc("n_comments"), "url").withColumn("part", F.spark_partition_id())
+
+
+def concentration(ranged: DataFrame) -> DataFrame:
+    """Rank of each link in its community, its share of the comments, and the running share.
+
+    ``ranged`` is the stored result of :func:`links_in_rank_order`. Each part is ranked by
+    itself and moved by what the parts before it hold, so no community is ranked in one task.
+    """
+    parts = ranged.groupBy("sub", "part").agg(F.count(F.lit(1)).alias("links"), F.sum("n_comments").alias("rows"))
+    # One row per part and community.
+    before = Window.partitionBy("sub").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "sub",
+        "part",
+        F.coalesce(F.sum("links").over(before), F.lit(0)).alias("links_before"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
+        F.sum("rows").over(Window.partitionBy("sub")).alias("total"),
+    )
+    inside = Window.partitionBy("sub", "part").orderBy(F.desc("n_comments"), "url")
+    so_far = F.col("rows_before") + F.sum("n_comments").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.join(offsets, ["sub", "part"]).select(
+        "sub",
+        (F.col("links_before") + F.row_number().over(inside)).cast("int").alias("rank"),
+        "url",
+        "n_comments",
+        (100.0 * F.col("n_comments") / F.col("total")).alias("pct"),
+        (100.0 * so_far / F.col("total")).alias("cum_pct"),
+    )

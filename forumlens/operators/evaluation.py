@@ -137,13 +137,8 @@ def sample_balance(population: DataFrame, sample: DataFrame) -> DataFrame:
     tagged = population.select("sub", "date", F.lit("population").alias("dataset")).unionByName(
         sample.select("sub", "date", F.lit("sample").alias("dataset"))
     ).withColumn("year", F.year("date").cast("string"))
-    tagged.createOrReplaceTempView("_forumlens_balance")
-    grouped = tagged.sparkSession.sql(
-        """
-        SELECT dataset, sub, year, grouping_id() AS gid, count(*) AS n
-        FROM _forumlens_balance
-        GROUP BY GROUPING SETS ((dataset, sub), (dataset, year))
-        """
+    grouped = tagged.groupingSets([["dataset", "sub"], ["dataset", "year"]], "dataset", "sub", "year").agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")
     )
     totals = tagged.groupBy("dataset").agg(F.count(F.lit(1)).alias("_total"))
     return grouped.join(F.broadcast(totals), "dataset").select(
@@ -170,3 +165,37 @@ def attach_predictions(sample: DataFrame, train_pred: DataFrame, test_pred: Data
         .alias("category"),
         "date",
     )
+
+
+def compared_balance(balance: DataFrame) -> DataFrame:
+    """The rows of :func:`sample_balance` with population and sample side by side.
+
+    One row per value of the population. A value that the sample lacks has 0 rows there; the
+    shares of an empty sample are null. Labels are the percentages as chart text.
+    """
+    def rows(dataset: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("dataset") == dataset, F.col("n"))), F.lit(0))
+
+    both = balance.groupBy("dimension", "value").agg(rows("population").alias("n_population"), rows("sample").alias("n_sample"))
+    whole = Window.partitionBy("dimension")
+    both = both.withColumns(
+        {f"pct_{d}": F.try_divide(100.0 * F.col(f"n_{d}"), F.sum(f"n_{d}").over(whole)) for d in ("population", "sample")}
+    )
+    labels = {d: F.when(F.col(f"pct_{d}").isNotNull(), F.format_string("%.1f%%", f"pct_{d}")) for d in ("population", "sample")}
+    return both.where("n_population > 0").select(
+        "dimension",
+        "value",
+        *[c for d in labels for c in (f"n_{d}", f"pct_{d}", labels[d].alias(f"label_{d}"))],
+    )
+
+
+def model_scores(pred: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """Per split: rows by actual and predicted community, recalls, balanced and plain accuracy."""
+    sides = {"a": study.label_a, "b": study.label_b}
+    cells = [
+        F.count_if((F.col("sub") == sides[x]) & (F.col("prediction") == sides[y])).alias(f"n_{x}{y}") for x in sides for y in sides
+    ]
+    counts = pred.groupBy("category").agg(*cells)
+    return balanced_accuracy(pred, study).join(counts, "category").select(
+        "category", "n", "n_aa", "n_ab", "n_ba", "n_bb", "recall_a", "recall_b", "balanced_accuracy", "accuracy"
+    )

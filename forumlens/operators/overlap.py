@@ -182,3 +182,35 @@ def approx_active_authors(curated: DataFrame, rsd: float = 0.01, exact_below: in
         .cast("bigint")
         .alias("n_authors_approx"),
     )
+
+
+def overlap_animation(regions: DataFrame) -> DataFrame:
+    """Frame number, title and region sizes of every day of :func:`venn_regions`."""
+    # One row per day.
+    frame = F.row_number().over(Window.orderBy("date")) - 1
+    title = F.concat_ws("-", F.year("date"), F.month("date"), F.day("date"))
+    return regions.select(frame.cast("int").alias("frame"), title.alias("title"), "region_b", "region_a", "region_both")
+
+
+def author_migration(curated: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """Where each year's authors are in the next one: ``a``, ``b``, ``both`` or ``none``.
+
+    The last year has no next one and gives no rows. Comments without an author do not count.
+    """
+    in_a, in_b = F.max(F.col("sub") == study.label_a), F.max(F.col("sub") == study.label_b)
+    states = (
+        curated.where(F.col("author").isNotNull() & F.col("sub").isin(study.label_a, study.label_b))
+        .groupBy("author", F.year("date").alias("year"))
+        .agg(F.when(in_a & in_b, "both").when(in_a, "a").otherwise("b").alias("from_state"))
+    )
+    # An author has one row per year.
+    years = Window.partitionBy("author").orderBy("year")
+    follows = F.lead("year").over(years) == F.col("year") + 1
+    moves = states.withColumn("to_state", F.when(follows, F.lead("from_state").over(years)).otherwise("none"))
+    counts = moves.groupBy("year", "from_state", "to_state").agg(F.count(F.lit(1)).alias("n_authors"))
+    share = 100.0 * F.col("n_authors") / F.sum("n_authors").over(Window.partitionBy("year", "from_state"))
+    return (
+        counts.withColumns({"pct": share, "last": F.max("year").over(Window.partitionBy())})
+        .where(F.col("year") < F.col("last"))
+        .drop("last")
+    )

@@ -213,3 +213,28 @@ def top_terms(counts: DataFrame, k: int = 50, by: tuple[str, ...] = ("period", "
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     top = Window.partitionBy(*by)
     return ranked.withColumn("weight", F.col("n") / F.max("n").over(top))
+
+
+def community_term_counts(tokens: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """``term`` and its occurrences in either community, ``n_a`` and ``n_b``."""
+    return (
+        tokens.select("sub", F.explode("tokens").alias("term"))
+        .groupBy("term")
+        .agg(F.count_if(F.col("sub") == study.label_a).alias("n_a"), F.count_if(F.col("sub") == study.label_b).alias("n_b"))
+    )
+
+
+def distinctive_words(counts: DataFrame) -> DataFrame:
+    """Score of every word: log-odds ratio between the communities over its standard error.
+
+    The counts of the whole corpus are the prior, which holds rare words in check. Positive
+    scores mark A, negative ones B. A corpus of one distinct word has no score. ``counts`` is
+    read twice, so it is best stored.
+    """
+    totals = counts.agg(F.sum("n_a").alias("a"), F.sum("n_b").alias("b")).head()
+    total = {"a": totals["a"] or 0, "b": totals["b"] or 0}
+    corpus = sum(total.values())
+    weight = {s: F.col(f"n_{s}") + F.col("n_a") + F.col("n_b") for s in total}
+    odds = {s: F.ln(F.try_divide(weight[s], F.lit(total[s] + corpus) - weight[s])) for s in total}
+    score = (odds["a"] - odds["b"]) / F.sqrt(1 / weight["a"] + 1 / weight["b"])
+    return counts.select("term", "n_a", "n_b", score.alias("score"))

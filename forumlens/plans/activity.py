@@ -85,6 +85,42 @@ ranked AS (
 SELECT sub, rank, post_id, n_comments, n_authors FROM ranked WHERE rank <= 10
 """
 
+MONTHLY_ACTIVITY_SQL = f"""
+WITH {CURATED_CTES}
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, sub, count(*) AS num_comments,
+       count(*) FILTER (WHERE comment = '[removed]') AS num_removed, avg(score) AS av_score,
+       100.0 * count(*) FILTER (WHERE comment = '[removed]') / count(*) AS pct_removed
+FROM curated GROUP BY 1, 2
+"""
+
+POST_ACTIVITY_SHARE_SQL = f"""
+WITH {CURATED_CTES},
+links AS (SELECT sub, url, count(*) AS n_comments FROM curated GROUP BY sub, url)
+SELECT sub, CAST(row_number() OVER w AS INTEGER) AS rank, url, n_comments,
+       100.0 * n_comments / sum(n_comments) OVER (PARTITION BY sub) AS pct,
+       100.0 * sum(n_comments) OVER (w ROWS UNBOUNDED PRECEDING) / sum(n_comments) OVER (PARTITION BY sub) AS cum_pct
+FROM links WINDOW w AS (PARTITION BY sub ORDER BY n_comments DESC, url)
+"""
+
+LINK_RECEPTION_SQL = f"""
+WITH {CURATED_CTES},
+sides AS (SELECT *, sub = 'c/Harbor' AS a, comment IS NOT DISTINCT FROM '[removed]' AS gone FROM curated),
+bridges AS (
+  SELECT url, count(*) AS n_authors_both FROM (
+    SELECT url, author FROM curated WHERE author IS NOT NULL GROUP BY url, author HAVING count(DISTINCT sub) = 2
+  ) GROUP BY url
+),
+links AS (
+  SELECT url, count(*) FILTER (WHERE a) AS n_a, count(*) FILTER (WHERE NOT a) AS n_b,
+         avg(score) FILTER (WHERE a) AS av_score_a, avg(score) FILTER (WHERE NOT a) AS av_score_b,
+         100.0 * count(*) FILTER (WHERE a AND gone) / nullif(count(*) FILTER (WHERE a), 0) AS pct_removed_a,
+         100.0 * count(*) FILTER (WHERE NOT a AND gone) / nullif(count(*) FILTER (WHERE NOT a), 0) AS pct_removed_b
+  FROM sides GROUP BY url
+)
+SELECT l.*, coalesce(s.n_authors_both, 0) AS n_authors_both
+FROM links l LEFT JOIN bridges s ON l.url = s.url WHERE n_a > 0 AND n_b > 0
+"""
+
 
 def daily_activity(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """Unsmoothed daily volume, mean score and removal rate per community."""
@@ -123,3 +159,19 @@ def period_activity_summary(spark: SparkSession, folder: str, study: Study = DEF
 def top_posts_by_comments(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """The ten most discussed posts of each community."""
     return act.top_posts_by_comments(curated_corpus(spark, folder, study), 10)
+
+
+def monthly_activity(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Monthly volume, mean score and removal rate per community, without daily noise."""
+    return act.monthly_activity(curated_corpus(spark, folder, study), study)
+
+
+def post_activity_share(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """How concentrated discussion is: running share of the comments over the links by rank."""
+    ranged = act.links_in_rank_order(curated_corpus(spark, folder, study))
+    return act.concentration(write_and_reload(ranged, new_work_dir(spark, "ranked_links")))
+
+
+def link_reception(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """How both communities received the same link, side by side."""
+    return act.link_reception(curated_corpus(spark, folder, study), study)

@@ -289,3 +289,15 @@ def separability_on_stems(spark: SparkSession, folder: str, study: Study = DEFAU
     """The classification job on stemmed token lists: the token preparation job's stems
     feed the vocabulary, the features and every fit, as the study chains the two jobs."""
     return separability_over_time(spark, folder, study, stemmed=True)
+
+
+def final_model_scores(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """How good the final classifier is, on its train and on its test rows."""
+    predictions = write_and_reload(predict_communities(spark, folder, study), new_work_dir(spark, "predictions"))
+    return ev.model_scores(predictions, study)
+
+
+def training_sample_balance(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Does the classifier's sample resemble the corpus, by community and by year?"""
+    tokens = write_and_reload(remove_stopwords(spark, folder, study), new_work_dir(spark, "token_rows"))
+    return ev.compared_balance(ev.sample_balance(tokens, rk.sample_exact(tokens, study.sample_size, study.seed)))

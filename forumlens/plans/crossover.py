@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.config import DEFAULT, Study
 from forumlens.operators import overlap as ov
+from forumlens.operators.activity import linear_trend
 from forumlens.plans.curation import CURATED_CTES, curated_corpus
 from forumlens.session import new_work_dir, write_and_reload
 
@@ -102,6 +103,41 @@ WITH {CURATED_CTES}
 SELECT date, sub, count(DISTINCT author) AS n_authors_approx FROM curated GROUP BY date, sub
 """
 
+CROSSOVER_TREND_LINES_SQL = f"""
+WITH series AS ({AUDIENCE_CROSSOVER_SQL}),
+fit AS (
+  SELECT community, count(*) AS n, CASE WHEN count(*) >= 2 THEN regr_slope(value, day_number) END AS slope,
+         CASE WHEN count(*) >= 2 THEN regr_intercept(value, day_number) END AS intercept
+  FROM series GROUP BY community
+)
+SELECT f.community, f.n, f.slope, f.intercept,
+       CASE WHEN f.n >= 3 THEN sqrt(sum(power(value - intercept - slope * day_number, 2)) / (f.n - 2)) END AS resid_se
+FROM fit f JOIN series s ON f.community = s.community
+GROUP BY f.community, f.n, f.slope, f.intercept
+"""
+
+OVERLAP_ANIMATION_SQL = f"""
+WITH regions AS ({VENN_REGIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY date) - 1 AS INTEGER) AS frame,
+       concat(year(date), '-', month(date), '-', day(date)) AS title, region_b, region_a, region_both
+FROM regions
+"""
+
+AUTHOR_MIGRATION_SQL = f"""
+WITH {CURATED_CTES},
+states AS (
+  SELECT author, CAST(year(date) AS INTEGER) AS year,
+         CASE WHEN count(DISTINCT sub) = 2 THEN 'both' WHEN min(sub) = 'c/Harbor' THEN 'a' ELSE 'b' END AS state
+  FROM curated WHERE author IS NOT NULL GROUP BY 1, 2
+),
+moves AS (
+  SELECT s.year, s.state AS from_state, coalesce(t.state, 'none') AS to_state, count(*) AS n_authors
+  FROM states s LEFT JOIN states t ON s.author = t.author AND t.year = s.year + 1
+  WHERE s.year < (SELECT max(year) FROM states) GROUP BY 1, 2, 3
+)
+SELECT *, 100.0 * n_authors / sum(n_authors) OVER (PARTITION BY year, from_state) AS pct FROM moves
+"""
+
 
 def _overlap(spark: SparkSession, folder: str, study: Study) -> DataFrame:
     curated = curated_corpus(spark, folder, study)
@@ -158,3 +194,18 @@ def author_crossover_totals(spark: SparkSession, folder: str, study: Study = DEF
 def approx_daily_active_authors(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """Approximate distinct active authors per day and community."""
     return ov.approx_active_authors(curated_corpus(spark, folder, study))
+
+
+def crossover_trend_lines(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Straight-line trend of each community's smoothed crossover percentage."""
+    return linear_trend(audience_crossover(spark, folder, study), ("value",), ("community",)).drop("metric")
+
+
+def overlap_animation(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Number, title and region sizes of every frame of the animated overlap diagram."""
+    return ov.overlap_animation(venn_regions(spark, folder, study))
+
+
+def author_migration(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Year-to-year moves of the audience: who stays, switches, bridges both or leaves."""
+    return ov.author_migration(curated_corpus(spark, folder, study), study)

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from forumlens.config import DEFAULT, Study
 from forumlens.operators import frequent
+from forumlens.operators.text import community_term_counts
+from forumlens.operators.text import distinctive_words as score_words
 from forumlens.operators import text as txt
 from forumlens.operators.stemming import stem_corpus as stem_tokens
 from forumlens.plans.keywords import TEXT_CTES, cleaned_comments, stop_word_list
@@ -138,3 +140,24 @@ def token_list_roundtrip(spark: SparkSession, folder: str, study: Study = DEFAUL
 def approx_term_frequencies(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """Approximate counts of the tokens above 0.1% of all occurrences (error at most 0.05%)."""
     return frequent.frequent_terms(remove_stopwords(spark, folder, study), share=0.001, error=0.0005)
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH {TOKEN_CTES},
+words AS (SELECT sub, unnest(tokens) AS term FROM token_rows),
+counts AS (
+  SELECT term, count(*) FILTER (WHERE sub = 'c/Harbor') AS n_a, count(*) FILTER (WHERE sub <> 'c/Harbor') AS n_b, count(*) AS m
+  FROM words GROUP BY term
+),
+sums AS (SELECT *, sum(n_a) OVER () AS t_a, sum(n_b) OVER () AS t_b, sum(m) OVER () AS t FROM counts)
+SELECT term, n_a, n_b,
+       (ln((n_a + m) / nullif(t_a + t - n_a - m, 0)) - ln((n_b + m) / nullif(t_b + t - n_b - m, 0)))
+       / sqrt(1 / (n_a + m) + 1 / (n_b + m)) AS score
+FROM sums
+"""
+
+
+def distinctive_words(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
+    """Which words mark each community, common words held in check."""
+    counts = community_term_counts(remove_stopwords(spark, folder, study), study)
+    return score_words(write_and_reload(counts, new_work_dir(spark, "community_terms")))

@@ -143,3 +143,21 @@ def test_tfidf_long_by_brute_force(spark):
     assert all(math.isclose(got[k], want[k]) for k in want)
     for cid in {c for c, _ in got}:
         assert math.isclose(sum(w * w for (c, _), w in got.items() if c == cid), 1.0)
+
+
+def test_scores_of_the_final_model(spark, small):
+    scores = {r["category"]: r for r in cl.final_model_scores(spark, small).collect()}
+    assert set(scores) == {"Train", "Test"}
+    for row in scores.values():
+        assert row["n_aa"] + row["n_ab"] + row["n_ba"] + row["n_bb"] == row["n"]
+        assert row["accuracy"] == (row["n_aa"] + row["n_bb"]) / row["n"]
+    assert scores["Train"]["balanced_accuracy"] > 0.5
+
+
+def test_sample_balance_covers_population_and_sample(spark, small):
+    rows = cl.training_sample_balance(spark, small).collect()
+    for dimension in ("sub", "year"):
+        own = [r for r in rows if r["dimension"] == dimension]
+        assert abs(sum(r["pct_population"] for r in own) - 100) < 1e-6
+        assert abs(sum(r["pct_sample"] for r in own) - 100) < 1e-6
+        assert all(r["label_sample"] == f"{r['pct_sample']:.1f}%" or abs(r["pct_sample"] * 10 % 1 - 0.5) < 1e-6 for r in own)

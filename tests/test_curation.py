@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duck
-from forumlens.plans import activity, crossover, curation
+from forumlens.plans import activity, crossover, curation, tokens
 
 CASES = [
     (curation.curate_comments, curation.CURATED_COMMENTS_SQL),
@@ -32,6 +32,13 @@ CASES = [
     (crossover.audience_crossover, crossover.AUDIENCE_CROSSOVER_SQL),
     (crossover.frame_sequence, crossover.FRAME_SEQUENCE_SQL),
     (crossover.author_crossover_totals, crossover.AUTHOR_CROSSOVER_TOTALS_SQL),
+    (activity.monthly_activity, activity.MONTHLY_ACTIVITY_SQL),
+    (activity.post_activity_share, activity.POST_ACTIVITY_SHARE_SQL),
+    (activity.link_reception, activity.LINK_RECEPTION_SQL),
+    (crossover.crossover_trend_lines, crossover.CROSSOVER_TREND_LINES_SQL),
+    (crossover.overlap_animation, crossover.OVERLAP_ANIMATION_SQL),
+    (crossover.author_migration, crossover.AUTHOR_MIGRATION_SQL),
+    (tokens.distinctive_words, tokens.DISTINCTIVE_WORDS_SQL),
 ]
 
 
