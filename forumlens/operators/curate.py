@@ -8,9 +8,8 @@ repeat).
 Scale notes. The raw export repeats about one row in two hundred; copies share their
 ``comment_id``. Rather than paying a full shuffle to de-duplicate up front, the repeat test
 compares the smallest and largest ``comment_id`` of each text (copies of one comment are
-not repeats), and copies are dropped at the end where the data is already clustered. Hot
-keys (one megathread's link, the removal marker, stock replies) are handled by partial
-aggregation and by routing the removal marker around the text join.
+not repeats) and keeps one row of it in the same aggregation. Hot keys (one megathread's
+link, the removal marker, stock replies) are handled by partial aggregation.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from forumlens.functions.text import relabel
 from forumlens.functions.time import epoch_to_day
 from forumlens.session import new_work_dir, write_and_reload
 
-# Shared links up to this many (about 100 bytes each) are shipped to every task.
-MAX_BROADCAST_URLS = 1_000_000
-
 CURATED_COLUMNS = ("comment_id", "sub", "date", "post_id", "author", "comment", "score", "url")
 
 
@@ -71,25 +67,23 @@ def text_frequency(df: DataFrame, col: str = "comment") -> DataFrame:
     """Each row with ``n_same_text``: rows carrying exactly the same text (0 for null).
 
     ``df`` must hold one row per comment. Counts are aggregations joined back, never a
-    window partitioned by text (a hot text would land in one task). As in
-    :func:`drop_repeated_texts`, rows are counted by text fingerprint first; a fingerprint
-    seen once is a count of one, and only rows of shared fingerprints are counted again
-    by their exact text, so long texts are rarely shuffled.
+    window partitioned by text (a hot text would land in one task). Rows are counted by a
+    128-bit text fingerprint first; a fingerprint seen once is a count of one, and only rows
+    of shared fingerprints are counted again by their exact text, so long texts are rarely
+    shuffled. Null texts have no count to look up and are set aside.
     """
     hashes = list(text_hashes(F.col(col)))
-    keyed = df.withColumns(text_hashes(F.col(col)))
-    by_hash = (
-        keyed.where(F.col(col).isNotNull()).groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
-    )
+    silent = df.where(F.col(col).isNull()).withColumn("n_same_text", F.lit(0).cast("bigint"))
+    keyed = df.where(F.col(col).isNotNull()).withColumns(text_hashes(F.col(col)))
+    by_hash = keyed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
+    # An outer join: with an inner one the optimiser keeps deriving filters from the hashes.
     with_hash_counts = keyed.join(by_hash, hashes, "left")
-    single = with_hash_counts.where(F.col("_n").isNull() | (F.col("_n") == 1)).withColumn(
-        "n_same_text", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    )
+    single = with_hash_counts.where(F.col("_n") == 1).withColumn("n_same_text", F.col("_n").cast("bigint"))
     shared = with_hash_counts.where(F.col("_n") > 1)
     exact = shared.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n_same_text"))
     recounted = shared.join(exact, col, "inner")
     out = single.drop("_n").unionByName(recounted.drop("_n"))
-    return out.select(*df.columns, "n_same_text")
+    return out.select(*df.columns, "n_same_text").unionByName(silent)
 
 
 def text_hashes(text: F.Column) -> dict[str, F.Column]:
@@ -108,33 +102,20 @@ def drop_repeated_texts(
     No copy of a repeated text survives; rows equal to ``exempt`` always stay. Input rows
     that are exact copies (equal ``key``) count once, and the output holds one row per key.
 
-    Texts run to many thousands of characters, so they are not shuffled to find repeats.
-    Rows are grouped by a 128-bit hash of the text (two seeded 64-bit hashes): equal texts
-    always share a hash, so a hash carried by one comment only marks a unique text. Only
-    the rows of hashes shared by several comments (repeated texts, or in principle two
-    texts whose hashes collide) are grouped again by their exact text, which keeps the
-    result exact while almost all of the shuffled bytes are hashes.
+    One scan and one exchange: rows are grouped by text, and a group that holds one comment
+    gives its row. Copies of a stock reply shrink to one row per task before the exchange.
+    The removal marker is grouped by comment as well, so it is no hot key. A hash of the text
+    leads the grouping key, so sorting compares numbers and seldom reads the long texts.
     """
-    texts = df.where(F.col(col).isNotNull())
-    exempt_rows = texts.where(F.col(col) == F.lit(exempt))
-    others = texts.where(F.col(col) != F.lit(exempt)).withColumns(text_hashes(F.col(col)))
-    hashes = ["_h1", "_h2"]
-    shared = (
-        others.groupBy(*hashes)
-        .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select(*hashes)
-    )
-    unique = others.join(shared, hashes, "left_anti")
-    candidates = others.join(shared, hashes, "left_semi")
-    single_texts = (
-        candidates.groupBy(col)
-        .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-        .where(F.col("_lo") == F.col("_hi"))
-        .select(col)
+    others = [c for c in df.columns if c != col]
+    own = F.when(F.col(col) == F.lit(exempt), F.col(key))
+    groups = (
+        df.where(F.col(col).isNotNull())
+        .withColumns(text_hashes(F.col(col)))
+        .groupBy("_h1", "_h2", col, own.alias("_own"))
+        .agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"), F.first(F.struct(*others)).alias("_row"))
     )
-    kept = unique.unionByName(candidates.join(single_texts, col, "left_semi"))
-    return kept.dropDuplicates([*hashes, key]).drop(*hashes).unionByName(exempt_rows.dropDuplicates([key]))
+    return groups.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(col, "_row.*").select(*df.columns)
 
 
 def with_day(df: DataFrame, source: str = "created_utc", name: str = "date") -> DataFrame:
@@ -159,18 +140,10 @@ def relabel_communities(df: DataFrame, study: Study = DEFAULT, col: str = "sub")
     return df.withColumn(col, relabel(col, study.relabel_pairs))
 
 
-def stored_shared_urls(raw: DataFrame, study: Study = DEFAULT) -> DataFrame:
-    """The shared links, stored, and hinted for broadcast when their stored row count is at
-    most ``MAX_BROADCAST_URLS``: then no raw row is shuffled to filter by link, and the
-    megathread's link never concentrates rows in one task. Larger sets are joined by
-    link, with adaptive execution splitting the skewed partitions."""
-    urls = write_and_reload(shared_urls(raw, study), new_work_dir(raw.sparkSession, "shared_urls"))
-    return F.broadcast(urls) if urls.count() <= MAX_BROADCAST_URLS else urls
-
-
 def curate(raw: DataFrame, study: Study = DEFAULT) -> DataFrame:
     """The curated corpus: shared links, no bot, no repeated text, study window, labels."""
-    urls = stored_shared_urls(raw, study)
+    # Stored, the links have a known size, by which the join is planned.
+    urls = write_and_reload(shared_urls(raw, study), new_work_dir(raw.sparkSession, "shared_urls"))
     linked = shared_link_filter(raw, urls)
     human = exclude_authors(linked, study.excluded_authors)
     unique = drop_repeated_texts(human, "comment", study.removed_marker)

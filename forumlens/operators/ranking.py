@@ -81,8 +81,8 @@ def flag_smallest(df: DataFrame, n: int, salt: str, name: str, key: str = "comme
 def rank_within(df: DataFrame, by: str, salt: str, key: str = "comment_id") -> DataFrame:
     """Add ``rank`` (0-based) of each row within its ``by`` group, by salted hash.
 
-    ``by`` must have a small, known number of values (such as the two communities): the
-    table of per-group bucket offsets has ``groups * 2**bits`` rows and is broadcast.
+    The table of per-group bucket offsets has at most ``groups * 2**bits`` rows; the join
+    with it is planned by its size.
     """
     total = df.count()
     bits = min(16, _bits_for(total))
@@ -90,12 +90,9 @@ def rank_within(df: DataFrame, by: str, salt: str, key: str = "comment_id") -> D
     counts = keyed.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(by, "_b", F.coalesce(F.sum("c").over(w), F.lit(0)).alias("_off"))
-    groups = counts.select(by).distinct().count()
-    if groups * (2**bits) > 2_000_000:
-        raise ValueError(f"{groups} groups is too many to rank by {by}")
     within = Window.partitionBy(by, "_b").orderBy("_h", key)
     return (
-        keyed.join(F.broadcast(offsets), [by, "_b"])
+        keyed.join(offsets, [by, "_b"])
         .withColumn("rank", F.col("_off") + F.row_number().over(within) - 1)
         .drop("_h", "_b", "_off")
     )

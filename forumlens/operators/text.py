@@ -8,6 +8,8 @@ and shipped inside the expressions, after its size is checked.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -238,3 +240,21 @@ def distinctive_words(counts: DataFrame) -> DataFrame:
     odds = {s: F.ln(F.try_divide(weight[s], F.lit(total[s] + corpus) - weight[s])) for s in total}
     score = (odds["a"] - odds["b"]) / F.sqrt(1 / weight["a"] + 1 / weight["b"])
     return counts.select("term", "n_a", "n_b", score.alias("score"))
+
+
+def frequent_terms(tokens: DataFrame, share: float = 0.001, error: float = 0.0005, col: str = "tokens") -> DataFrame:
+    """Terms with more than ``share`` of all occurrences, and their approximate counts ``n_approx``.
+
+    One pass with a summary of bounded size per task, so the long tail of rare terms is never
+    shuffled. A count may be too high by up to ``error`` of all occurrences, never too low, so
+    every returned term has more than ``share - error`` of them.
+    """
+    if not 0 < error < share:
+        raise ValueError("error must lie between 0 and share")
+    most = math.ceil(1 / (share - error))
+    # A summary that tracks m terms is off by at most 3.5 / m of all occurrences.
+    tracked = max(most, math.ceil(3.5 / error))
+    occurrences = tokens.select(F.explode(col).alias("term")).where("term is not null")
+    found = occurrences.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(term, {most}, {tracked})").alias("top"))
+    counted = found.select("total", F.inline("top").alias("term", "n_approx"))
+    return counted.where(F.col("n_approx") > share * F.col("total")).select("term", "n_approx")

@@ -94,6 +94,11 @@ def _token_source(spark: SparkSession, folder: str, study: Study, stemmed: bool)
     return remove_stopwords(spark, folder, study)
 
 
+def _stored_tokens(spark: SparkSession, folder: str, study: Study) -> DataFrame:
+    """Token rows for steps that read them several times."""
+    return write_and_reload(remove_stopwords(spark, folder, study), new_work_dir(spark, "token_rows"))
+
+
 def _token_stage(spark: SparkSession, folder: str, study: Study, stemmed: bool) -> tuple[DataFrame, list, int]:
     """All token rows, stored; the vocabulary fitted on them; and their number."""
     tokens = write_and_reload(_token_source(spark, folder, study, stemmed), new_work_dir(spark, "token_rows"))
@@ -140,7 +145,7 @@ def top_vocabulary(spark: SparkSession, folder: str, study: Study = DEFAULT) ->
 
 def tfidf(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """TF-IDF weights of the vocabulary terms for every token row, in long form."""
-    tokens = write_and_reload(remove_stopwords(spark, folder, study), new_work_dir(spark, "token_rows"))
+    tokens = _stored_tokens(spark, folder, study)
     vocab = fx.vocabulary_list(fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length))
     return fx.tfidf_long(tokens, vocab, tokens.count())
 
@@ -152,18 +157,18 @@ def class_weights(spark: SparkSession, folder: str, study: Study = DEFAULT) -> D
 
 def sample_exact(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """An exact-size, repeatable random sample of the token rows."""
-    return rk.sample_exact(remove_stopwords(spark, folder, study), study.sample_size, study.seed)
+    return rk.sample_exact(_stored_tokens(spark, folder, study), study.sample_size, study.seed)
 
 
 def train_test_split(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """The sample split into train and test rows, a quarter for test."""
-    split = _split(spark, remove_stopwords(spark, folder, study), study)
+    split = _split(spark, _stored_tokens(spark, folder, study), study)
     return split.select("comment_id", "sub", "date", "category")
 
 
 def stratified_folds(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """The train rows in five folds that keep each community's proportion."""
-    split = _split(spark, remove_stopwords(spark, folder, study), study)
+    split = _split(spark, _stored_tokens(spark, folder, study), study)
     train = split.where(F.col("category") == "Train")
     return rk.stratified_folds(train, study.n_folds, study.seed).select("comment_id", "sub", "fold")
 

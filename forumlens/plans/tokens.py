@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlens.config import DEFAULT, Study
-from forumlens.operators import frequent
 from forumlens.operators.text import community_term_counts
 from forumlens.operators.text import distinctive_words as score_words
 from forumlens.operators import text as txt
@@ -139,7 +138,7 @@ def token_list_roundtrip(spark: SparkSession, folder: str, study: Study = DEFAUL
 
 def approx_term_frequencies(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
     """Approximate counts of the tokens above 0.1% of all occurrences (error at most 0.05%)."""
-    return frequent.frequent_terms(remove_stopwords(spark, folder, study), share=0.001, error=0.0005)
+    return txt.frequent_terms(remove_stopwords(spark, folder, study), share=0.001, error=0.0005)
 
 
 DISTINCTIVE_WORDS_SQL = f"""

@@ -41,14 +41,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session), the warehouse folder is used and set as
-    the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    When a local session names none, the warehouse folder is used and set as the checkpoint
+    folder, so ``DataFrame.checkpoint`` works as well. On a cluster that folder may be local to
+    each machine, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_forumlens_checkpoints"
         sc.setCheckpointDir(root)

@@ -17,3 +17,13 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_folder("sf0.01")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins shuffle both sides, as they do for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)

@@ -128,8 +128,10 @@ def test_text_frequency_by_brute_force(spark, monkeypatch, colliding):
     assert got == want
 
 
-def test_curated_same_when_links_are_joined_without_broadcast(spark, small, monkeypatch):
-    from forumlens.operators import curate as cur
-
-    monkeypatch.setattr(cur, "MAX_BROADCAST_URLS", 0)
+def test_curated_same_when_links_are_joined_without_broadcast(spark, small, no_broadcast):
     assert_same_rows(curation.curated_corpus(spark, small), duck(small), curation.CURATED_COMMENTS_SQL)
+
+
+def test_repeated_texts_take_one_scan_and_one_exchange(spark, small):
+    plan = curation.drop_repeated_texts(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1

@@ -59,7 +59,7 @@ def test_stemming_has_no_python_step(spark):
     assert stem_words(df).select(F.col("stem")).first()[0] == "poni"
 
 
-def test_stem_corpus_same_with_and_without_broadcast(spark, monkeypatch):
+def test_stem_corpus_joined_without_broadcast(spark, no_broadcast):
     from forumlens.operators import stemming
 
     rows = [
@@ -68,9 +68,9 @@ def test_stem_corpus_same_with_and_without_broadcast(spark, monkeypatch):
         (3, "b", ["sky", "skies", "happy", "cats"]),
     ]
     df = spark.createDataFrame(rows, "comment_id bigint, sub string, tokens array<string>")
-    broadcast = sorted(tuple(r) for r in stemming.stem_corpus(df).collect())
-    monkeypatch.setattr(stemming, "MAX_BROADCAST_WORDS", 0)
-    shuffled = sorted(tuple(r) for r in stemming.stem_corpus(df).collect())
-    assert broadcast == shuffled
-    assert broadcast[0] == (1, "a", ["run", "cat", "run", "poni"])
-    assert broadcast[1] == (2, None, ["caress"])
+    got = sorted(tuple(r) for r in stemming.stem_corpus(df).collect())
+    assert got == [
+        (1, "a", ["run", "cat", "run", "poni"]),
+        (2, None, ["caress"]),
+        (3, "b", ["sky", "sky", "happi", "cat"]),
+    ]
