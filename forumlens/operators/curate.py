@@ -76,7 +76,7 @@ def text_frequency(df: DataFrame, col: str = "comment") -> DataFrame:
     silent = df.where(F.col(col).isNull()).withColumn("n_same_text", F.lit(0).cast("bigint"))
     keyed = df.where(F.col(col).isNotNull()).withColumns(text_hashes(F.col(col)))
     by_hash = keyed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
-    # An outer join: with an inner one the optimiser keeps deriving filters from the hashes.
+    # An outer join, though every row has its match: with an inner one the job did not end.
     with_hash_counts = keyed.join(by_hash, hashes, "left")
     single = with_hash_counts.where(F.col("_n") == 1).withColumn("n_same_text", F.col("_n").cast("bigint"))
     shared = with_hash_counts.where(F.col("_n") > 1)
