@@ -5,11 +5,18 @@ have equal rarest parts. Each 100-byte string is filed under an anchor, the 32 b
 the smallest hash. Neighbouring strings mostly share their anchor and form one piece. Anchors
 that occur once are done with. Equal pieces count once, and where an anchor has several pieces,
 a suffix array over them finds the strings they have in common and where each stands first.
+
+A phrase that stands in many texts with other words around it gives its anchor more pieces than
+one suffix array should hold. The strings of such a crowd are filed anew under a longer part: at
+least half of what a string has besides its anchor stands before it or after it, so the half
+next to the anchor on that side joins the key. This goes on until no crowd is left, at the latest
+when the key is the whole string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,11 +34,24 @@ GRAM = 32
 STRETCH = 1 << 22
 #: Bytes of pieces in one suffix array, about.
 ARRAY = 1 << 22
+#: Different pieces under one key that still fit into a suffix array.
+CROWD = ARRAY // (2 * LENGTH - GRAM)
 _PLACE_BITS = np.uint64(24)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
+def gram_hashes(text: bytes) -> np.ndarray:
+    """Hashes of all strings of :data:`GRAM` bytes of a text."""
+    gram = _BYTES[np.frombuffer(text, np.uint8)]
+    size = 1
+    while size < GRAM:
+        gram = gram[:-size] * _ODD + gram[size:]
+        gram ^= gram >> np.uint64(32)
+        size *= 2
+    return gram
+
+
 def pieces(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
     """File all strings of :data:`LENGTH` bytes of a text under their anchors.
 
@@ -40,12 +60,7 @@ def pieces(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, li
     """
     for base in range(0, len(text) - LENGTH + 1, STRETCH):
         part = text[base : base + STRETCH + LENGTH - 1]
-        gram = _BYTES[np.frombuffer(part, np.uint8)]
-        size = 1
-        while size < GRAM:
-            gram = gram[:-size] * _ODD + gram[size:]
-            gram ^= gram >> np.uint64(32)
-            size *= 2
+        gram = gram_hashes(part)
         # The place in the lowest bits: of equal hashes the first one is taken.
         least = (gram >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(gram), dtype=np.uint64)
         reach, size = LENGTH - GRAM + 1, 1
@@ -90,14 +105,14 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(table: pd.DataFrame) -> pd.DataFrame:
     """Which strings of these pieces also stand earlier, in another one of them.
 
-    ``table`` has ``doc_id``, ``start``, ``count`` and ``covered`` (bytes). Returns ``doc_id``
+    ``table`` has ``doc_id``, ``start`` and ``covered`` (bytes). Returns ``doc_id``
     and ranges ``low`` to ``high`` (exclusive) of starts.
     """
     text = np.frombuffer(b"".join(table["covered"]), np.uint8)
     sizes = table["covered"].map(len).to_numpy()
     owner = np.repeat(np.arange(len(table)), sizes)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = offset < table["count"].to_numpy()[owner]
+    whole = offset < (sizes - LENGTH + 1)[owner]
     order = suffix_order(text, LENGTH)
     order = order[whole[order]]
     group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH)
@@ -128,6 +143,67 @@ def _compare_pieces(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield repeated_starts(pd.concat(held, ignore_index=True))
 
 
+def _find_anchors(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add ``at``, the place of the anchor in the piece."""
+    for table in tables:
+        anchors = table["anchor"].to_numpy(np.int64).view(np.uint64)
+        yield table.assign(at=[int((gram_hashes(c) == a).argmax()) for c, a in zip(table["covered"], anchors)])
+
+
+_PARTS = "anchor long, piece long, doc_id long, start long, at int, covered binary"
+
+
+def halve(covered: bytes, at: int, room: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """File the strings of a piece under a longer part that they share.
+
+    All of them hold the part that begins ``at`` and leaves ``room`` bytes of a string. Yields, for
+    the strings with more bytes before it and for the others, the first one's place in the
+    piece, the longer part's place from there, the longer part, and the bytes covered.
+    """
+    half, size = (room + 1) // 2, LENGTH - room
+    count = len(covered) - LENGTH + 1
+    before = min(max(at - half + 1, 0), count)
+    if before:
+        yield 0, at - half, covered[at - half : at + size], covered[: before + LENGTH - 1]
+    if before < count:
+        yield before, at - before, covered[at : at + size + half], covered[before:]
+
+
+def split_crowds(crowded: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """File the pieces of crowded anchors anew until no key has more than :data:`CROWD` different ones.
+
+    ``crowded`` has ``anchor``, ``doc_id``, ``start`` and ``covered``. Returns the pieces to
+    compare, in the same columns, and ranges (``doc_id``, ``low``, ``high``) of pieces that are
+    copies of earlier ones.
+    """
+    room, ready, copies = LENGTH - GRAM, [], []
+    crowded = crowded.mapInPandas(_find_anchors, "anchor long, doc_id long, start long, covered binary, at int")
+    while True:
+
+        def split(tables: Iterator[pd.DataFrame], room: int = room) -> Iterator[pd.DataFrame]:
+            for table in tables:
+                rows = [
+                    (xxhash.xxh3_64_intdigest(part, 1), xxhash.xxh3_64_intdigest(inside), doc_id, start + first, place, inside)
+                    for doc_id, start, at, covered in zip(table["doc_id"], table["start"], table["at"], table["covered"])
+                    for first, place, part, inside in halve(covered, at, room)
+                ]
+                out = pd.DataFrame(rows, columns=["anchor", "piece", "doc_id", "start", "at", "covered"])
+                yield out.assign(**{c: out[c].to_numpy(np.uint64).view(np.int64) for c in ("anchor", "piece")})
+
+        parts = write_and_reload(crowded.mapInPandas(split, _PARTS), f"{work}/parts{room}")
+        firsts = parts.groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start", "at", "covered")).alias("first"))
+        firsts = write_and_reload(firsts.select("anchor", "piece", "first.*"), f"{work}/part_firsts{room}")
+        first = firsts.select("anchor", "piece", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
+        again = parts.join(first, ["anchor", "piece"]).where("doc_id <> first_id or start <> first_start")
+        copies.append(again.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.octet_length("covered") - LENGTH + 1).alias("high")))
+        sizes = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        ready.append(firsts.join(sizes.where(F.col("n") <= CROWD), "anchor", "left_semi").select("anchor", "doc_id", "start", "covered"))
+        crowded = firsts.join(sizes.where(F.col("n") > CROWD), "anchor", "left_semi")
+        room //= 2
+        if not room or crowded.isEmpty():
+            return reduce(DataFrame.unionAll, ready), reduce(DataFrame.unionAll, copies)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``low``, ``high``: ranges of byte places whose next 100 bytes also start earlier."""
     spark = docs.sparkSession
@@ -141,18 +217,25 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     firsts = again.groupBy("anchor", "piece", "mixed").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
     firsts = write_and_reload(firsts.select("anchor", "piece", "mixed", "first.*"), f"{work}/firsts")
 
-    # The bytes of the pieces that share an anchor with other ones.
-    wanted = firsts.where("mixed").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("wanted"))
     raw = F.col("text").cast("binary")
     cut = F.substring(raw, (F.col("w.start") + 1).cast("int"), F.col("w.count") + LENGTH - 1)
-    compared = (
-        texts.join(wanted, "doc_id")
-        .select("doc_id", "text", F.explode("wanted").alias("w"))
-        .select("w.anchor", "doc_id", "w.start", "w.count", cut.alias("covered"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInPandas(_compare_pieces, "doc_id long, low long, high long")
-    )
+
+    def with_bytes(found: DataFrame) -> DataFrame:
+        wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("wanted"))
+        placed = texts.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
+        return placed.select("w.anchor", "doc_id", "w.start", cut.alias("covered"))
+
+    # The pieces that share an anchor with other ones.
+    mixed = firsts.where("mixed")
+    crowds = write_and_reload(mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor"), f"{work}/crowds")
+    shared, copied = with_bytes(mixed), None
+    if not crowds.isEmpty():
+        shared = with_bytes(mixed.join(crowds, "anchor", "left_anti"))
+        parts, copied = split_crowds(with_bytes(mixed.join(crowds, "anchor", "left_semi")), work)
+        shared = shared.unionAll(parts)
+    compared = shared.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare_pieces, "doc_id long, low long, high long")
+    if copied is not None:
+        compared = compared.unionAll(copied)
     first = firsts.select("anchor", "piece", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
     copies = again.join(first, ["anchor", "piece"]).where("doc_id <> first_id or start <> first_start")
     return copies.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("count")).alias("high")).unionAll(compared)

@@ -75,6 +75,25 @@ def test_repeated_passages_match_brute_force(spark, docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_phrases_in_many_texts_are_compared_in_small_groups(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    phrases = ["".join(rng.choice(list("abcdefgh"), n)) for n in (40, 70, 97)]
+    around = ["".join(rng.choice(list("abcdefgh"), 90)) for _ in range(12)]
+    rows = [(i, "".join(around[k] + phrases[i % 3] for k in rng.integers(0, 12, 3)) + "".join(rng.choice(list("xyz"), 70))) for i in range(60)]
+    monkeypatch.setattr(repeats, "CROWD", 4)
+    compared, split = [], repeats.split_crowds
+
+    def watched(crowded, work):
+        parts, copies = split(crowded, work)
+        compared.append(max(r["count"] for r in parts.groupBy("anchor").count().collect()))
+        return parts, copies
+
+    monkeypatch.setattr(repeats, "split_crowds", watched)
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"]) for r in found} == brute_force_repeats(rows)
+    assert compared and max(compared) <= 4
+
+
 def test_suffix_order_is_that_of_plain_sorting():
     rng = np.random.default_rng(0)
     for _ in range(60):
