@@ -32,14 +32,20 @@ _TOKEN = re.compile(
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Containers beside the article, by element and by word in class, id or role.
+#: Containers beside the article, by element and by name in class, id or role. Longer names such
+#: as "no-sidebar" or "has-comments" tell about the page, not about the container.
 _BESIDE = set("head nav header footer aside form menu dialog".split())
-_BESIDE_WORDS = set(
+_TALK = set("comment comments commentlist comment-list comments-area disqus disqus-thread replies respond".split())
+_BESIDE_NAMES = _TALK | set(
     "ad ads advert adverts advertisement banner sponsored promo cookie cookies consent notice notices alert popup modal nav navigation "
-    "navbar menu breadcrumb breadcrumbs header footer sidebar aside comment comments commentlist disqus replies respond share sharing "
-    "social related recommended newsletter subscribe login search form complementary contentinfo".split()
+    "navbar menu breadcrumb breadcrumbs header footer sidebar aside share sharing "
+    "social related recommended newsletter subscribe login search form complementary contentinfo "
+    "site-header site-footer site-navigation main-navigation main-nav main-menu nav-menu nav-bar side-bar widget-area related-posts "
+    "share-buttons social-links cookie-banner cookie-notice cookie-consent ad-banner ad-container ad-slot ad-wrapper".split()
 )
 _ARTICLE = {"article", "main"}
+#: Elements that are never beside the article, whatever their marks say.
+_WHOLE = _ARTICLE | {"html", "body"}
 #: Part of the text that a container must hold to be taken for the article's place.
 _MOST = 0.7
 
@@ -57,8 +63,14 @@ class Element:
 
     @property
     def beside(self) -> bool:
-        tag, _, marks = self.kind.partition(".")
-        return tag in _BESIDE or not _BESIDE_WORDS.isdisjoint(marks.split("."))
+        tag, *names = self.kind.split(".")
+        return tag in _BESIDE or tag not in _WHOLE and not _BESIDE_NAMES.isdisjoint(names)
+
+    @property
+    def may_hold_article(self) -> bool:
+        """Whether an element beside the article is so by a mark, or a form, that may as well be around it."""
+        tag, *names = self.kind.split(".")
+        return tag not in _BESIDE - {"form"} and _TALK.isdisjoint(names)
 
 
 def parse(page: str) -> Element:
@@ -78,8 +90,8 @@ def parse(page: str) -> Element:
                 if tag != "img" and tag != "wbr":
                     stack[-1].content.append(" ")
             else:
-                marks = " ".join("".join(m) for m in _MARK.findall(token["marks"]))
-                element = Element(".".join([tag, *sorted({w for w in re.split(r"[^a-z]+", marks.lower()) if w})]))
+                marks = " ".join("".join(m) for m in _MARK.findall(token["marks"])).lower().split()
+                element = Element(".".join([tag, *sorted({re.sub(r"[^a-z]+", "-", m).strip("-") for m in marks} - {""})]))
                 if tag in _INLINE and not element.beside:
                     continue
                 if tag not in _INLINE:
@@ -194,35 +206,58 @@ def unpack(row: list) -> Part:
 
 @dataclass(frozen=True)
 class Rule:
-    """Where the article stands: in article elements, or else at a path of kinds, without fixed texts."""
+    """Where the article stands: in article elements, or else at a path of kinds, without fixed texts.
+
+    ``kept`` are kinds that are read although their marks put them beside the article.
+    """
 
     marked: bool = True
     path: tuple[str, ...] = ()
     fixed: frozenset[str] = frozenset()
+    kept: frozenset[str] = frozenset()
+
+    def skips(self, element: Element) -> bool:
+        return element.beside and element.kind not in self.kept
 
 
-def _inside(part: Part) -> Iterator[Part]:
-    """The parts below, without what stands beside the article."""
+def _inside(part: Part, rule: Rule) -> Iterator[Part]:
+    """The parts below, without what the rule skips."""
     for p in part.parts:
-        if not Element(p.kind).beside:
+        if not rule.skips(Element(p.kind)):
             yield p
-            yield from _inside(p)
+            yield from _inside(p, rule)
+
+
+def _articles(wrapper: Part, rule: Rule) -> list[Part]:
+    return [p for p in _inside(wrapper, rule) if p.kind.partition(".")[0] in _ARTICLE]
+
+
+def _holders(part: Part, least: float) -> Iterator[str]:
+    """Kinds of marked containers that hold so much text that the article must be in them."""
+    for p in part.parts:
+        element = Element(p.kind)
+        if p.kind != "#" and p.size >= least and (not element.beside or element.may_hold_article):
+            if element.beside:
+                yield p.kind
+            yield from _holders(p, least)
 
 
 def rule_of(wrapper: Part, pages: int) -> Rule:
     """Derive the reading rule of a host from its wrapper and the number of pages behind it."""
-    if any(p.kind.partition(".")[0] in _ARTICLE for p in _inside(wrapper)):
-        return Rule()
+    around = _articles(wrapper, Rule()) or [wrapper]
+    rule = Rule(kept=frozenset(kind for p in around for kind in _holders(p, max(1, _MOST * p.size))))
+    if _articles(wrapper, rule):
+        return rule
     path, part = [], wrapper
     while True:
-        below = [p for p in part.parts if p.kind != "#" and not p.repeated and not Element(p.kind).beside]
+        below = [p for p in part.parts if p.kind != "#" and not p.repeated and not rule.skips(Element(p.kind))]
         best = max(below, key=lambda p: p.size, default=None)
-        if best is None or best.size < _MOST * sum(p.size for p in part.parts if not Element(p.kind).beside):
+        if best is None or best.size < _MOST * sum(p.size for p in part.parts if not rule.skips(Element(p.kind))):
             break
         path.append(best.kind)
         part = best
-    fixed = {p.fixed for p in _inside(part) if p.kind == "#" and p.fixed and not p.optional} if pages > 1 else set()
-    return Rule(False, tuple(path), frozenset(fixed))
+    fixed = {p.fixed for p in _inside(part, rule) if p.kind == "#" and p.fixed and not p.optional} if pages > 1 else set()
+    return Rule(False, tuple(path), frozenset(fixed), rule.kept)
 
 
 def main_text(page: str, rule: Rule) -> str:
@@ -235,7 +270,7 @@ def main_text(page: str, rule: Rule) -> str:
             if isinstance(item, str):
                 if wanted and item not in rule.fixed:
                     found.append(item)
-            elif not item.beside:
+            elif not rule.skips(item):
                 read(item, wanted or (rule.marked and item.tag in _ARTICLE))
 
     start = root
@@ -245,8 +280,8 @@ def main_text(page: str, rule: Rule) -> str:
             break
         start = inner
     read(start, not rule.marked)
-    if not found and rule != Rule(False):
-        return main_text(page, Rule(False))
+    if not found and rule != (everything := Rule(False, kept=rule.kept)):
+        return main_text(page, everything)
     return "\n".join(found)
 
 

@@ -141,6 +141,28 @@ def test_main_text(spark, empty):
     assert got == {1: "A title\nOne bold line <1>\nTwo", 2: "", 3: "", 4: "Plain\npage"}
 
 
+def page_text(*pages):
+    """The text of the first of a host's pages."""
+    wrapper = wrappers.wrapper_of(wrappers.parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = wrappers.merged(wrapper, wrappers.wrapper_of(wrappers.parse(page)))
+    return wrappers.main_text(pages[0], wrappers.rule_of(wrappers.unpack(wrappers.pack(wrapper)), len(pages)))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single no-sidebar'><article><p>Text</article><div class=sidebar>Links</div>",
+        "<body class=sidebar><div class='content has-sidebar'><p>Text</div><div class=sidebar>Ad</div>",
+        "<article class='post has-comments comments'><p>Text</p><div class='comments'>A long answer to the text</div></article>",
+        "<form id=form1><div class='social'><p>Text</p></div></form><nav>x</nav>",
+        "<div class=related><article>Text</article></div>",
+    ],
+)
+def test_marks_of_the_page_do_not_hide_the_article(page):
+    assert page_text(page) == "Text"
+
+
 def test_longest_conversation_stays(spark):
     # Chat turns made up for the test.
     logs = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hi", "other"], 5: [None]}
