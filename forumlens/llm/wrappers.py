@@ -46,7 +46,7 @@ _BESIDE_NAMES = _TALK | set(
 _ARTICLE = {"article", "main"}
 #: Elements that are never beside the article, whatever their marks say.
 _WHOLE = _ARTICLE | {"html", "body"}
-#: Part of the text that a container must hold to be taken for the article's place.
+#: Part of the text that a marked container must hold to be taken for the article's place.
 _MOST = 0.7
 
 
@@ -125,12 +125,12 @@ def texts(element: Element) -> Iterator[Element | str]:
 class Part:
     """A part of a wrapper: an element kind, or ``#`` for text.
 
-    ``fixed`` is the text that all pages share there, None for a slot. ``size`` is the number of
-    characters seen in it.
+    ``fixed`` are the texts that all pages share there, several in a repeated group, None for a
+    slot. ``size`` is the number of characters seen in it.
     """
 
     kind: str
-    fixed: str | None = None
+    fixed: list[str] | None = None
     parts: list[Part] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
@@ -139,7 +139,7 @@ class Part:
     def expression(self) -> str:
         """The wrapper as a regular expression over tokens."""
         inner = "".join(p.expression() for p in self.parts)
-        out = ("#" if self.fixed is None else self.fixed) if self.kind == "#" else f"<{self.kind}>{inner}</{self.kind.partition('.')[0]}>"
+        out = (self.fixed[0] if self.fixed and len(self.fixed) == 1 else "#") if self.kind == "#" else f"<{self.kind}>{inner}</{self.kind.partition('.')[0]}>"
         many = "*" if self.optional and self.repeated else "+" if self.repeated else "?" if self.optional else ""
         return f"({out}){many}" if many else out
 
@@ -148,20 +148,27 @@ def wrapper_of(element: Element) -> Part:
     """The wrapper of one page, with runs of like elements folded into repeated groups."""
     part = Part(element.kind)
     for item in texts(element):
-        new = Part("#", item, size=len(item)) if isinstance(item, str) else wrapper_of(item)
+        new = Part("#", [item], size=len(item)) if isinstance(item, str) else wrapper_of(item)
         part.size += new.size
         last = part.parts[-1] if part.parts else None
         if last and last.kind == new.kind:
-            part.parts[-1] = merged(last, new)
+            part.parts[-1] = merged(last, new, one_page=True)
             part.parts[-1].repeated = True
         else:
             part.parts.append(new)
     return part
 
 
-def merged(one: Part, two: Part) -> Part:
-    """The wrapper that fits whatever either of two wrappers of one kind fits."""
-    out = Part(one.kind, one.fixed if one.fixed == two.fixed else None, [], one.optional or two.optional, one.repeated or two.repeated, one.size + two.size)
+def merged(one: Part, two: Part, one_page: bool = False) -> Part:
+    """The wrapper that fits whatever either of two wrappers of one kind fits; uses up both.
+
+    Texts that differ become a slot, but on one page they are the texts of a repeated group.
+    """
+    fixed = one.fixed if one.fixed == two.fixed else None
+    if one_page and one.fixed is not None and two.fixed is not None:
+        fixed = one.fixed
+        fixed.extend(two.fixed)
+    out = Part(one.kind, fixed, [], one.optional or two.optional, one.repeated or two.repeated, one.size + two.size)
     kinds = [p.kind for p in two.parts]
     at = 0
     for part in one.parts:
@@ -174,7 +181,7 @@ def merged(one: Part, two: Part) -> Part:
         for extra in two.parts[at:match]:
             extra.optional = True
             out.parts.append(extra)
-        out.parts.append(merged(part, two.parts[match]))
+        out.parts.append(merged(part, two.parts[match], one_page))
         at = match + 1
     for extra in two.parts[at:]:
         extra.optional = True
@@ -242,21 +249,38 @@ def _holders(part: Part, least: float) -> Iterator[str]:
             yield from _holders(p, least)
 
 
+def _template_texts(part: Part, rule: Rule) -> tuple[set[str], bool]:
+    """The texts that every page has in a part, and whether pages differ in it."""
+    if part.kind == "#":
+        return set(part.fixed or ()), part.fixed is None
+    found, differ = set(), False
+    for p in part.parts:
+        if not rule.skips(Element(p.kind)):
+            texts_there, differs = _template_texts(p, rule)
+            # What only some pages have is theirs.
+            once = p.optional and bool(p.size)
+            found |= set() if once else texts_there
+            differ |= once or differs
+    return found, differ
+
+
 def rule_of(wrapper: Part, pages: int) -> Rule:
     """Derive the reading rule of a host from its wrapper and the number of pages behind it."""
     around = _articles(wrapper, Rule()) or [wrapper]
     rule = Rule(kept=frozenset(kind for p in around for kind in _holders(p, max(1, _MOST * p.size))))
     if _articles(wrapper, rule):
         return rule
+    if pages < 2:
+        return Rule(False, kept=rule.kept)
+    # Down to the smallest container outside of which all pages are alike.
     path, part = [], wrapper
     while True:
-        below = [p for p in part.parts if p.kind != "#" and not p.repeated and not rule.skips(Element(p.kind))]
-        best = max(below, key=lambda p: p.size, default=None)
-        if best is None or best.size < _MOST * sum(p.size for p in part.parts if not rule.skips(Element(p.kind))):
+        own = [p for p in part.parts if not rule.skips(Element(p.kind)) and (p.optional and p.size or _template_texts(p, rule)[1])]
+        if len(own) != 1 or own[0].kind == "#" or own[0].repeated or own[0].optional or sum(p.kind == own[0].kind for p in part.parts) > 1:
             break
-        path.append(best.kind)
-        part = best
-    fixed = {p.fixed for p in _inside(part, rule) if p.kind == "#" and p.fixed and not p.optional} if pages > 1 else set()
+        part = own[0]
+        path.append(part.kind)
+    fixed = _template_texts(part, rule)[0]
     return Rule(False, tuple(path), frozenset(fixed), rule.kept)
 
 

@@ -163,6 +163,13 @@ def test_marks_of_the_page_do_not_hide_the_article(page):
     assert page_text(page) == "Text"
 
 
+def test_title_and_lead_beside_the_text_container_are_kept():
+    page = "<div><ul><li>Home<li>About</ul><div class=page><h1>{0} title</h1>{1}<p class=lead>{0} lead</p><div class=text><p>{2}</p></div></div></div><p>Imprint</p>"
+    one, two = page.format("One", "<h2>Only here</h2>", "long text " * 30), page.format("Two", "", "other words " * 30)
+    assert page_text(one, two).split("\n") == ["One title", "Only here", "One lead", ("long text " * 30).strip()]
+    assert page_text("<h1>Title</h1><p>" + "word " * 50 + "</p>").startswith("Title\nword")
+
+
 def test_longest_conversation_stays(spark):
     # Chat turns made up for the test.
     logs = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hi", "other"], 5: [None]}
