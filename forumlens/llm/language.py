@@ -24,9 +24,8 @@ DIMENSIONS = 16
 ORDERS = (1, 2, 3, 4)
 EPOCHS = 4
 RATE = 4.0
-#: Part of calibration texts that rejection may cost, and the highest threshold it may set.
+#: Part of calibration texts that rejection may cost.
 LOST = 0.001
-STRICTEST = 0.3
 UNKNOWN = "und"
 
 
@@ -85,6 +84,8 @@ def train(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     """Fit a model; every fifth text is kept aside to calibrate probabilities and threshold.
 
     Each text is learned whole and in one random piece, so that short texts are known as well.
+    The threshold keeps all but :data:`LOST` of the texts kept aside, whole or in pieces. Fewer
+    than 50 texts are all learned, so nothing can be said about new ones and none is rejected.
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
@@ -127,7 +128,9 @@ def train(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
         truth = target[held]
         losses = {t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-9).mean() for t in np.geomspace(0.1, 10, 41)}
         model.temperature = float(min(losses, key=losses.get))
-        model.threshold = min(STRICTEST, float(np.quantile(_softmax(logits / model.temperature).max(axis=1), LOST)))
+        if len(order) >= 50:
+            whole = np.array([model.logits(texts[i]) for i in held])
+            model.threshold = min(float(np.quantile(_softmax(x / model.temperature).max(axis=1), LOST)) for x in (whole, logits))
     return model
 
 

@@ -128,6 +128,18 @@ def test_language_is_learned_and_unknown_without_letters(spark):
     assert language.train([], []).predict("word") == ("und", 0.0)
 
 
+def test_languages_without_labels_are_rejected(spark):
+    words = {"en": "the cat and this house with that", "de": "der hund und das schloss nicht ist", "fr": "le chien est dans une maison avec"}
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(rng.choice(words[k].split(), 12)), k) for i, k in enumerate(list(words) * 60)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(labelled)
+    foreign = ["kissa ja koira ovat talossa mutta ei sada", "kot i pies w domu ale nie pada", "кошка и собака в доме", "qxzv wkjh zzxq vbnm"]
+    asked = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
+    assert [r["rejected"] for r in language.with_language(asked, model).collect()] == [True] * 4
+    assert language.with_language(labelled, model).where("rejected").count() <= 2
+
+
 def test_wrapper_marks_optional_and_repeated_groups():
     pages = ["<body><div>Site</div><h1>A</h1><p>x<p>y &amp; z</body>", "<body><div>Site</div><h1>B</h1><p>q</p><ul><li>1<li>2</ul></body>"]
     wrapper = wrappers.merged(*[wrappers.wrapper_of(wrappers.parse(p)) for p in pages])
