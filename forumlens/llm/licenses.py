@@ -26,8 +26,25 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-#: Usual notices of further licenses, matched where most of their words stand in order.
+_FREE = "you can redistribute it and or modify it under the terms of the gnu"
+_PUBLISHED = "as published by the free software foundation"
+_LATER = "of the license or at your option any later version"
+#: Usual notices, standard headers and titles of further licenses, matched where most of their words stand in order.
 NOTICES = [
+    ("gpl-3", f"{_FREE} general public license {_PUBLISHED} either version 3 {_LATER}"),
+    ("gpl-3", f"{_FREE} general public license version 3 {_PUBLISHED}"),
+    ("gpl-3", "gnu general public license version 3 29 june 2007"),
+    ("gpl-2", f"{_FREE} general public license {_PUBLISHED} either version 2 {_LATER}"),
+    ("gpl-2", f"{_FREE} general public license version 2 {_PUBLISHED}"),
+    ("gpl-2", "gnu general public license version 2 june 1991"),
+    ("lgpl", f"{_FREE} lesser general public license {_PUBLISHED} either version 3 {_LATER}"),
+    ("lgpl", f"{_FREE} lesser general public license {_PUBLISHED} either version 2 1 {_LATER}"),
+    ("lgpl", "gnu lesser general public license version 3 29 june 2007"),
+    ("lgpl", "gnu lesser general public license version 2 1 february 1999"),
+    ("agpl-3", f"{_FREE} affero general public license {_PUBLISHED} either version 3 {_LATER}"),
+    ("agpl-3", "gnu affero general public license version 3 19 november 2007"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("gpl-2", "licensed under the gnu general public license version 2"),
     ("lgpl", "licensed under the gnu lesser general public license"),
@@ -64,7 +81,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     )
     # Repeated rows of one document match alike; each place counts once.
     diagonals = matches.groupBy(*keys, "template", "label", "exact", "grams", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.collect_set("at").alias("votes"), F.min("place").alias("start")
+        F.collect_set("at").alias("votes"), F.min("place").alias("start"), F.max("place").alias("last")
     )
     by_place = Window.partitionBy(*keys, "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(by_place)
@@ -73,13 +90,16 @@ def license_spans(docs: DataFrame) -> DataFrame:
         diagonals.withColumn("opens", opens)
         .withColumn("copy", F.sum("opens").over(by_place))
         .groupBy(*keys, "template", "label", "exact", "grams", "copy")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("found"), F.min("start").alias("start"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("found"), F.min("start").alias("start"), F.max("last").alias("last"))
         .withColumn("coverage", F.col("found") / F.col("grams"))
     )
     verified = copies.where(F.when(F.col("exact"), F.col("found") == F.col("grams")).otherwise(F.col("coverage") >= COVERAGE))
-    # Of notices that begin alike, the one that fits best is meant.
-    best = F.max("coverage").over(Window.partitionBy(*keys, "exact", "start"))
-    return verified.withColumn("best", best).where("coverage = best").select(*keys, "label", "exact", "start", "coverage")
+    # Notices of related licenses match in one place; the one with the most words there is meant.
+    in_order = Window.partitionBy(*keys, "exact").orderBy("start", "last", "template")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = verified.withColumn("apart", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn("spot", F.sum("apart").over(in_order))
+    most = F.max("found").over(Window.partitionBy(*keys, "exact", "spot"))
+    return placed.withColumn("most", most).where("exact or found = most").select(*keys, "label", "exact", "start", "coverage")
 
 
 def with_licenses(docs: DataFrame) -> DataFrame:

@@ -215,6 +215,29 @@ def test_license_places(spark, docs):
     assert got[7]["labels"] == "" and got[7]["n_words"] == 0
 
 
+def test_standard_license_headers_and_titles(spark):
+    header = (
+        "# {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License as\n"
+        "# published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+    )
+    notices = [
+        ("gpl-3", header.format("This program", ":", "", ",", "3")),
+        ("gpl-2", header.format("Foobar", ";", "", ";", "2")),
+        ("lgpl", header.format("This library", ";", "Lesser ", ";", "2.1")),
+        ("agpl-3", header.format("This program", ":", "Affero ", ",", "3")),
+        ("gpl-2", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        ("gpl-3", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Copyright (C) 2007 Free Software Foundation, Inc."),
+        ("gpl-2", "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991"),
+        ("lgpl", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+        ("agpl-3", "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007"),
+        ("gpl-3", "Licensed under the GNU General Public License, version 3."),
+        ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ]
+    docs = spark.createDataFrame([(i, "Some words before. " + text + " And after.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.with_licenses(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == [label for label, _ in notices]
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     many = spark.range(3000).selectExpr("id as doc_id", "concat(id, repeat('ab ', int(id % 50))) as text").union(spark.range(3000, 9000).selectExpr("id", "repeat('same ', 6)"))
     shards = sharding.with_shard(many).groupBy("shard").agg({"text": "count"}).collect()
