@@ -10,7 +10,9 @@ the smallest one only, so a bucket gives as many pairs as it has members. Where
 holds classes that are not connected after that, its members get finer buckets, of twelve out of
 512 bins. Texts that are half alike seldom share one of those, similar ones share eleven on
 average. Each finer bucket compares its members with one of them, drawn anew in every round,
-until a round finds no link. Links are confirmed on full shingle sets.
+until a round finds no link. This joins most of what belongs together at little cost. Members that
+were never drawn may still be linked, so in the end all members of a finer bucket that are in
+different components are compared. Links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -138,19 +140,33 @@ def link_past_centres(docs: DataFrame, members: DataFrame, roots: DataFrame, wor
     spread = write_and_reload(texts.select("doc_id", "root", F.explode(fine_buckets(_word_hashes(F.col("text")))).alias("bucket")), f"{work}/fine")
     mixed = spread.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     fine = write_and_reload(spread.join(mixed, "bucket").drop("root"), f"{work}/fine_mixed")
+
+    def placed(roots: DataFrame) -> DataFrame:
+        return fine.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+    def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(links))
+
     step = 0
     while True:
-        placed = fine.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        members = placed(roots)
         drawn = F.min_by(F.struct("doc_id", "root"), F.xxhash64("doc_id", "bucket", F.lit(step)))
-        centres = placed.groupBy("bucket").agg(drawn.alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        pairs = placed.join(centres.select("bucket", "centre"), "bucket").where(F.col("root") != F.col("centre.root"))
+        centres = members.groupBy("bucket").agg(drawn.alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        pairs = members.join(centres.select("bucket", "centre"), "bucket").where(F.col("root") != F.col("centre.root"))
         pairs = write_and_reload(pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct(), f"{work}/pairs{step}")
         links = write_and_reload(confirmed(pairs, docs), f"{work}/links{step}")
         if links.isEmpty():
-            return roots
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(links))
+            break
+        roots = joined(roots, links)
         step += 1
 
+    # A round without a link says nothing about members that were not drawn.
+    one = placed(roots).select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("low"))
+    two = placed(roots).select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("high"))
+    pairs = write_and_reload(one.join(two, "bucket").where("low < high").select("a", "b").distinct(), f"{work}/all_pairs")
+    links = write_and_reload(confirmed(pairs, docs), f"{work}/last_links")
+    return roots if links.isEmpty() else joined(roots, links)
+
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links.

@@ -209,6 +209,16 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_links_between_members_that_were_not_drawn(spark, monkeypatch, tmp_path):
+    # All documents share one bucket; each even one is linked with the next only.
+    monkeypatch.setattr(minhash, "_FINE_BANDS", np.zeros((1, 0), int))
+    rows = [(i, numbered(1000 * (i // 2), 60) + (" end" if i % 2 else "")) for i in range(40)]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string")
+    members = pairs.selectExpr("doc_id", "doc_id as root")
+    roots = minhash.link_past_centres(pairs, members, spark.createDataFrame([], "node long, root long"), str(tmp_path))
+    assert {(r["node"], r["root"]) for r in roots.collect()} == {(i + 1, i) for i in range(0, 40, 2)}
+
+
 def test_license_places(spark, docs):
     got = {r["doc_id"]: r for r in licenses.with_licenses(docs).collect()}
     assert (got[9]["base_labels"], got[9]["n_base"], got[9]["first_word"], got[9]["last_word"]) == ("apache-2,cc-by-nc,mit", 3, 1, 10)
