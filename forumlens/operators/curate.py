@@ -140,12 +140,17 @@ def relabel_communities(df: DataFrame, study: Study = DEFAULT, col: str = "sub")
     return df.withColumn(col, relabel(col, study.relabel_pairs))
 
 
-def curate(raw: DataFrame, study: Study = DEFAULT) -> DataFrame:
-    """The curated corpus: shared links, no bot, no repeated text, study window, labels."""
+def curate(raw: DataFrame, study: Study = DEFAULT, key: tuple[str, ...] = ("comment_id",)) -> DataFrame:
+    """The curated corpus: shared links, no bot, no repeated text, study window, labels.
+
+    ``key`` names the columns that tell comments apart.
+    """
     # Stored, the links have a known size, by which the join is planned.
     urls = write_and_reload(shared_urls(raw, study), new_work_dir(raw.sparkSession, "shared_urls"))
     linked = shared_link_filter(raw, urls)
     human = exclude_authors(linked, study.excluded_authors)
-    unique = drop_repeated_texts(human, "comment", study.removed_marker)
+    if len(key) > 1:
+        human = human.withColumn("_key", F.struct(*key))
+    unique = drop_repeated_texts(human, "comment", study.removed_marker, key[0] if len(key) == 1 else "_key")
     dated = date_scope(with_day(unique), study)
     return relabel_communities(dated, study).select(*CURATED_COLUMNS)

@@ -32,28 +32,40 @@ def upsert_posts(store: DataFrame, entries: DataFrame) -> DataFrame:
     ``fetch_seq`` (when the store has one). Re-running with the same entries on the
     result changes nothing.
     """
+    return newest_posts(stored_posts(store).unionByName(landed_posts(entries))).select(*STORE_COLUMNS)
+
+
+def stored_posts(store: DataFrame) -> DataFrame:
+    """Rows of a post table with ``fetched``, their place in the order of fetches."""
     has_seq = "fetch_seq" in store.columns
-    stored = store.select(
+    return store.select(
         *STORE_COLUMNS,
         F.struct(
             F.lit(0).alias("src"),
             F.lit(None).cast("timestamp").alias("fetched_at"),
             F.lit(None).cast("bigint").alias("page_id"),
             (F.col("fetch_seq") if has_seq else F.lit(None)).cast("bigint").alias("seq"),
-        ).alias("_order"),
+        ).alias("fetched"),
     )
-    landed = entries.select(
+
+
+def landed_posts(entries: DataFrame) -> DataFrame:
+    """Page entries with ``fetched``; they are newer than every stored row."""
+    return entries.select(
         *STORE_COLUMNS,
         F.struct(
             F.lit(1).alias("src"),
             F.col("fetched_at").cast("timestamp").alias("fetched_at"),
             F.col("page_id").cast("bigint").alias("page_id"),
             F.lit(None).cast("bigint").alias("seq"),
-        ).alias("_order"),
+        ).alias("fetched"),
     )
-    both = stored.unionByName(landed)
-    best = both.groupBy("post_id").agg(F.max_by(F.struct(*STORE_COLUMNS), F.col("_order")).alias("_w"))
-    return best.select(*[F.col(f"_w.{c}").alias(c) for c in STORE_COLUMNS])
+
+
+def newest_posts(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of every post, by ``fetched``, which stays beside it."""
+    best = fetches.groupBy("post_id").agg(F.max_by(F.struct(*STORE_COLUMNS, "fetched"), F.col("fetched")).alias("_w"))
+    return best.select("_w.*")
 
 
 def scan_posts_in_range(posts: DataFrame, study: Study = DEFAULT) -> DataFrame:
@@ -89,6 +101,13 @@ def enrich_comments(comments: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def newer_comments(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """Flattened comments of this run, and those of earlier runs (raw rows) that did not land again."""
+    earlier = known.select("post_id", "comment_id", F.col("comment").alias("body"), "score", "author", "created_utc")
+    missing = earlier.join(landed.select("post_id", "comment_id"), ["post_id", "comment_id"], "left_anti")
+    return landed.select(*earlier.columns).unionByName(missing)
+
+
 def post_fetch_status(posts: DataFrame, comments: DataFrame, threads: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each stored post's fetch status: with_comments, empty, failed or remaining.
 

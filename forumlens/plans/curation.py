@@ -14,6 +14,7 @@ from forumlens.config import DEFAULT, Study
 from forumlens.operators import curate as cur
 from forumlens.session import configure, new_work_dir, write_and_reload
 from forumlens.sources import stage, tables
+from forumlens.sources.store import TableStore
 
 # The curated corpus in SQL, as a chain of named subqueries other statements extend.
 CURATED_CTES = """
@@ -84,8 +85,11 @@ FROM posts
 
 
 def curated_corpus(spark: SparkSession, folder: str, study: Study = DEFAULT) -> DataFrame:
-    """The curated corpus from the raw comment export in ``folder`` (not written)."""
+    """The curated corpus: the table published in ``folder``, or else curated from the raw export."""
     configure(spark)
+    published = TableStore(spark, folder).read("curated_comments")
+    if published is not None:
+        return published
     return cur.curate(tables.raw_comments(spark, folder), study)
 
 

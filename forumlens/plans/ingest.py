@@ -96,17 +96,21 @@ WHERE sub IN ('harbor', 'HarborPolitics') AND created_utc > 1420070400 AND creat
 
 FLATTEN_THREADS_SQL = f"WITH {INGEST_CTES} SELECT * FROM flat"
 
-INGEST_COMMENTS_SQL = f"""
-WITH {INGEST_CTES},
+LANDED_CTES = f"""
+{INGEST_CTES},
 scoped AS (
   SELECT * FROM store
   WHERE sub IN ('harbor', 'HarborPolitics') AND created_utc > 1420070400 AND created_utc < 1601424000
+),
+landed_comments AS (
+  SELECT f.comment_id, f.body AS comment, f.score, f.post_id, s.title AS post_title, f.author, s.sub,
+         CAST(floor(f.created_utc) AS BIGINT) AS created_utc, s.url
+  FROM flat f JOIN scoped s ON f.post_id = s.post_id
 )
-SELECT f.comment_id, f.body AS comment, f.score, f.post_id, s.title AS post_title, f.author, s.sub,
-       CAST(floor(f.created_utc) AS BIGINT) AS created_utc, s.url
-FROM flat f JOIN scoped s ON f.post_id = s.post_id
 """
 
+INGEST_COMMENTS_SQL = f"WITH {LANDED_CTES} SELECT * FROM landed_comments"
+
 POST_FETCH_STATUS_CTES = f"""
 {INGEST_CTES},
 ids AS (SELECT DISTINCT post_id FROM posts),

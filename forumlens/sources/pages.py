@@ -1,8 +1,8 @@
 """Landed API pages: JSON bodies shaped ``{"data": [post, ...]}``, one row per page file.
 
 A page is valid when its body is one JSON object whose ``data`` is an array, whatever its
-entries hold; blank, cut-short, non-JSON or mistyped bodies are set aside in a quarantine table with a reason, so ingestion never drops a page
-silently. Page files that landed twice (same ``page_id``) count once.
+entries hold; blank, cut-short, non-JSON or mistyped bodies are set aside in a quarantine table with
+a reason, so ingestion never drops a page silently. Page files that landed twice (same ``page_id``) count once.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ ENTRY_COLUMNS = (
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages (one per ``page_id``) with its ``_entries`` (JSON texts) and a ``valid`` flag."""
-    # Inside brackets, text after the object makes the body malformed or a list of several.
-    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGE_LIST, STRICT)
+    # The body is parsed as the first of two list entries. Whatever follows its object makes the list
+    # malformed or longer, or ends it before the second entry, which holds the body's own hash.
+    key = F.xxhash64("body").cast("string")
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"data":['), key, F.lit("]}]")), PAGE_LIST, STRICT)
     parsed = pages.dropDuplicates(["page_id"]).withColumn("_bodies", bodies)
-    valid = (F.size("_bodies") == 1) & F.get("_bodies", F.lit(0))["data"].isNotNull()
+    whole = (F.size("_bodies") == 2) & F.get(F.get("_bodies", F.lit(1))["data"], F.lit(0)).eqNullSafe(key)
+    valid = whole & F.get("_bodies", F.lit(0))["data"].isNotNull()
     return parsed.select(
         *pages.columns, F.get("_bodies", F.lit(0))["data"].alias("_entries"), F.coalesce(valid, F.lit(False)).alias("valid")
     )

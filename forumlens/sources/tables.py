@@ -1,17 +1,19 @@
-"""Named parquet tables in a data folder."""
+"""Named tables in a data folder: parquet files as they landed, or tables that jobs published there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.session import table_path
+from forumlens.sources.store import TableStore
 
 TABLES = ("posts", "post_pages", "threads", "attempts", "raw_comments", "periods", "stop_words")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name``: the published one if there is any, else ``<folder>/<name>.parquet``."""
+    published = TableStore(spark, folder).read(name)
+    return spark.read.parquet(table_path(folder, name)) if published is None else published
 
 
 def raw_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,14 @@ def test_validity_depends_on_the_shape_only(spark):
         7: '{"data": [{"id": "a"}',
         8: " ",
         9: None,
+        10: '{"data": []}] and more',
+        11: '{"data": []}, {"data": []}] and more',
+        12: '{"data": []}} and more',
     }
     table = spark.createDataFrame([(i, "c", 0, b) for i, b in bodies.items()], "page_id long, sub string, fetched_at long, body string")
     parsed = pages.parse_pages(table)
     assert {r["page_id"] for r in parsed.where("valid").collect()} == {1, 6}
-    assert {r["page_id"]: r["reason"] for r in pages.quarantine(parsed).collect()} == {i: "blank" if i > 7 else "malformed" for i in (2, 3, 4, 5, 7, 8, 9)}
+    assert {r["page_id"]: r["reason"] for r in pages.quarantine(parsed).collect()} == {i: "blank" if i in (8, 9) else "malformed" for i in bodies if i not in (1, 6)}
     got = [(r["post_id"], r["score"], r["num_comments"], r["created_utc"]) for r in pages.page_entries(parsed).orderBy("post_id").collect()]
     assert got == [("a", 12, 7, 1), ("b", None, None, None)]
 
