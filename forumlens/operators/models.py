@@ -80,7 +80,7 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0):
 def fit(kind: str, train: DataFrame, c: float = 1.0):
     """Fit one model kind for cross-validation; a fit that does not converge is an error."""
     if kind == "logistic":
-        return fit_logistic(train, c, tol=1e-7)
+        return fit_logistic(train, c)
     if kind == "svm":
         return fit_linear_svm(train, c)
     if kind == "naive_bayes":
@@ -113,13 +113,9 @@ def cross_validate(
         rest = folded.where(F.col("fold") != fold)
         held = folded.where(F.col("fold") == fold)
         weights = class_weights(rest, label)
-        train = with_labels(rest, weights, label).cache()
-        test = with_labels(held, weights, label)
-        try:
-            model = fit(kind, train, c)
-            return kind, c, fold, balanced_accuracy_of(model.transform(test))
-        finally:
-            train.unpersist()
+        # Not cached here: a fit keeps its own compact copy of its rows while it runs.
+        model = fit(kind, with_labels(rest, weights, label), c)
+        return kind, c, fold, balanced_accuracy_of(model.transform(with_labels(held, weights, label)))
 
     tasks = [(kind, c, fold) for kind, c in runs for fold in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
