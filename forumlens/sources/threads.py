@@ -29,6 +29,8 @@ REPLY = T.StructType(
 )
 
 COMMENT_COLUMNS = ("post_id", "comment_id", "body", "score", "author", "created_utc", "depth")
+# Who wrote the comment that a reply answers; null for top-level comments.
+ANSWERED = "answered"
 
 
 class ReplyDepthError(RuntimeError):
@@ -40,10 +42,10 @@ def _has_replies() -> F.Column:
     return r.isNotNull() & (F.regexp_replace(r, r"\s+", "") != F.lit("[]"))
 
 
-def flatten_threads(threads: DataFrame, work_dir: str, max_depth: int) -> DataFrame:
+def flatten_threads(threads: DataFrame, work_dir: str, max_depth: int, columns: tuple[str, ...] = COMMENT_COLUMNS) -> DataFrame:
     """One row per distinct (post_id, comment_id) at every depth, with its depth (0 for
-    top-level comments). Levels are stored under ``work_dir``."""
-    level = threads.select("post_id", F.inline("comments")).withColumn("depth", F.lit(0))
+    top-level comments). ``columns`` may also name :data:`ANSWERED`. Levels are stored under ``work_dir``."""
+    level = threads.select("post_id", F.lit(None).cast("string").alias(ANSWERED), F.inline("comments")).withColumn("depth", F.lit(0))
     level = write_and_reload(level, f"{work_dir}/level=0")
     depth = 0
     while True:
@@ -54,9 +56,9 @@ def flatten_threads(threads: DataFrame, work_dir: str, max_depth: int) -> DataFr
             raise ReplyDepthError(f"replies remain below depth {max_depth}")
         depth += 1
         children = parents.select(
-            "post_id", F.inline(F.from_json("replies", T.ArrayType(REPLY), {"mode": "FAILFAST"}))
+            "post_id", F.col("author").alias(ANSWERED), F.inline(F.from_json("replies", T.ArrayType(REPLY), {"mode": "FAILFAST"}))
         ).withColumn("depth", F.lit(depth))
         level = write_and_reload(children, f"{work_dir}/level={depth}")
     # All levels in one scan of the work folder.
     out = threads.sparkSession.read.parquet(work_dir)
-    return out.select(*COMMENT_COLUMNS).dropDuplicates(["post_id", "comment_id"])
+    return out.select(*columns).dropDuplicates(["post_id", "comment_id"])
