@@ -6,13 +6,12 @@ densification). Bands of four bins are the buckets in which similar documents me
 similarity of 0.75 a pair misses all 32 bands five times in a million.
 
 Equal word sequences are one class from the start. In each bucket every class is compared with
-the smallest one only, so a bucket gives as many pairs as it has members. Where a bucket still
-holds classes that are not connected after that, its members get finer buckets, of twelve out of
-512 bins. Texts that are half alike seldom share one of those, similar ones share eleven on
-average. Each finer bucket compares its members with one of them, drawn anew in every round,
-until a round finds no link. This joins most of what belongs together at little cost. Members that
-were never drawn may still be linked, so in the end all members of a finer bucket that are in
-different components are compared. Links are confirmed on full shingle sets.
+the smallest one only, so a bucket gives as many pairs as it has members. This joins most of what
+belongs together. Where a bucket still holds several components, their members may have links past
+the smallest class. A link to another component needs three quarters of a set in common with it, so
+members with too few shingles that other components hold are done. Those that remain are compared
+with all others of their bucket, in blocks of bounded size, and each block reports how its members
+hang together, not every pair. Links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.components import connected_components
 from forumlens.llm.text import SPACE, words_of
+from forumlens.operators.graph import connected_components
 from forumlens.session import new_work_dir, table_path, write_and_reload
 
 SHINGLE = 5
@@ -33,11 +32,13 @@ SIMILARITY = 75
 #: Bins of a signature, a power of two, and bins in a band.
 BINS = 128
 BAND = 4
-FINE_BINS = 512
+#: Members and shingles in one half of a block, and shingles counted at once.
+BLOCK_MEMBERS = 1024
+BLOCK_SHINGLES = 1_000_000
+_COLUMNS = 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: The bins in each band; bands of the finer buckets draw theirs from all bins.
+#: The bins in each band.
 _BANDS = np.arange(BINS).reshape(-1, BAND)
-_FINE_BANDS = np.array([np.random.default_rng(i).choice(FINE_BINS, 12, replace=False) for i in range(341)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -68,18 +69,18 @@ def _lenders(empty: np.ndarray, full: np.ndarray) -> np.ndarray:
     return full[(rank ^ (rank >> np.uint32(16))).argmin(axis=1)]
 
 
-def bands(found: np.ndarray, n_bins: int = BINS, picked: np.ndarray = _BANDS) -> np.ndarray:
+def bands(found: np.ndarray) -> np.ndarray:
     """One bucket key per band of the signature of a non-empty shingle set."""
-    bins = (found >> np.uint64(64 - n_bins.bit_length() + 1)).astype(np.int64)
+    bins = (found >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     full = bins[first]
-    signature = np.zeros(n_bins, dtype=np.uint64)
+    signature = np.zeros(BINS, dtype=np.uint64)
     signature[full] = found[first]
-    empty = np.setdiff1d(np.arange(n_bins), full, assume_unique=True)
+    empty = np.setdiff1d(np.arange(BINS), full, assume_unique=True)
     if len(empty):
         signature[empty] = signature[_lenders(empty, full)]
-    key = np.arange(len(picked), dtype=np.uint64)
-    for column in signature[picked].T:
+    key = np.arange(len(_BANDS), dtype=np.uint64)
+    for column in signature[_BANDS].T:
         key = _mix(key * _ODD + column)
     return key.view(np.int64)
 
@@ -129,43 +130,68 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(similar(_word_hashes(F.col("left")), _word_hashes(F.col("right")))).select("a", "b").distinct()
 
 
-def link_past_centres(docs: DataFrame, members: DataFrame, roots: DataFrame, work: str) -> DataFrame:
-    """``roots`` with the links that ``members`` (``doc_id``, ``root``) of mixed buckets have among themselves."""
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    owner, column = owner[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, column[-1] + 1 if len(column) else 0, _COLUMNS):
+        low, high = np.searchsorted(column, (first, first + _COLUMNS))
+        held = np.zeros((len(sets), _COLUMNS), np.float32)
+        held[owner[low:high], column[low:high] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def linked_members(members: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the components of these members: at most one (``a``, ``b``) for each member.
+
+    ``members`` has ``doc_id``, ``root``, ``n_shingles`` and ``shared``, the shingles that other
+    components hold as well.
+    """
+    common, n = _common(members["shared"].tolist()), members["n_shingles"].to_numpy()
+    roots = members["root"].to_numpy()
+    linked = 100 * common >= SIMILARITY * (n[:, None] + n[None] - common)
+    linked |= roots[:, None] == roots[None]
+    first, before = np.arange(len(members)), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(linked, first[None], len(members)).min(axis=1)
+    ids = members["doc_id"].to_numpy()
+    joined = roots != roots[first]
+    return pd.DataFrame({"a": ids[joined], "b": ids[first[joined]]})
+
+
+def links_between_components(docs: DataFrame, members: DataFrame, work: str) -> DataFrame:
+    """Links (``a``, ``b``) between ``members`` (``doc_id``, ``root``, ``bucket``) of one bucket in different components."""
 
     @F.pandas_udf("array<long>")
-    def fine_buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([bands(shingles(t), FINE_BINS, _FINE_BANDS) for t in texts])
-
-    texts = docs.select("doc_id", "text").where(F.size(words_of(F.col("text"), SPACE)) > 0).join(members, "doc_id")
-    spread = write_and_reload(texts.select("doc_id", "root", F.explode(fine_buckets(_word_hashes(F.col("text")))).alias("bucket")), f"{work}/fine")
-    mixed = spread.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    fine = write_and_reload(spread.join(mixed, "bucket").drop("root"), f"{work}/fine_mixed")
-
-    def placed(roots: DataFrame) -> DataFrame:
-        return fine.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-
-    def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
-        return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(links))
-
-    step = 0
-    while True:
-        members = placed(roots)
-        drawn = F.min_by(F.struct("doc_id", "root"), F.xxhash64("doc_id", "bucket", F.lit(step)))
-        centres = members.groupBy("bucket").agg(drawn.alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        pairs = members.join(centres.select("bucket", "centre"), "bucket").where(F.col("root") != F.col("centre.root"))
-        pairs = write_and_reload(pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct(), f"{work}/pairs{step}")
-        links = write_and_reload(confirmed(pairs, docs), f"{work}/links{step}")
-        if links.isEmpty():
-            break
-        roots = joined(roots, links)
-        step += 1
-
-    # A round without a link says nothing about members that were not drawn.
-    one = placed(roots).select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("low"))
-    two = placed(roots).select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("high"))
-    pairs = write_and_reload(one.join(two, "bucket").where("low < high").select("a", "b").distinct(), f"{work}/all_pairs")
-    links = write_and_reload(confirmed(pairs, docs), f"{work}/last_links")
-    return roots if links.isEmpty() else joined(roots, links)
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shingles(t).view(np.int64))
+
+    holders = members.select("doc_id", "root").distinct()
+    texts = docs.select("doc_id", "text").where(F.size(words_of(F.col("text"), SPACE)) > 0).join(holders, "doc_id")
+    sets = texts.select("doc_id", "root", F.xxhash64("text").alias("text_key"), found(_word_hashes(F.col("text"))).alias("found"))
+    sets = write_and_reload(sets, f"{work}/sets")
+    spread = sets.select("doc_id", "root", "text_key", F.size("found").alias("n_shingles"), F.explode("found").alias("shingle"))
+    elsewhere = spread.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    shared = spread.join(elsewhere, "shingle").groupBy("doc_id", "root", "text_key", "n_shingles").agg(F.collect_list("shingle").alias("shared"))
+    able = write_and_reload(shared.where(100 * F.size("shared") >= SIMILARITY * F.col("n_shingles")), f"{work}/able")
+
+    placed = members.select("doc_id", "bucket").join(able.select("doc_id", "root", F.size("shared").alias("size")), "doc_id")
+    buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    parts = F.greatest(F.ceil(F.col("n") / BLOCK_MEMBERS), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
+    buckets = buckets.where("low < high").select("bucket", parts.alias("parts"))
+    # Every two parts of a bucket are a block; a member goes to all blocks of its part.
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    spread = members.select("doc_id", "bucket").join(buckets, "bucket").withColumn("part", part).withColumn("other", F.explode(others))
+    blocks = spread.select("doc_id", "bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    compared = blocks.join(able, "doc_id").groupBy("bucket", "one", "two")
+    return compared.applyInPandas(lambda block: linked_members(block), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -190,9 +216,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Buckets that still hold several components: their members may have links past the centre.
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").select("doc_id", "root").distinct(), f"{work}/open")
-    if not open_members.isEmpty():
-        roots = link_past_centres(docs, open_members, roots, work)
+    open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").select("doc_id", "root", "bucket"), f"{work}/open")
+    further = write_and_reload(links_between_components(docs, open_members, work), f"{work}/further")
+    if not further.isEmpty():
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(further))
 
     classed = signed.select("doc_id", "n_shingles", "class_key").join(classes, "class_key")
     return classed.join(roots, F.col("class_id") == F.col("node"), "left").select(

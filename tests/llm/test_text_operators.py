@@ -209,14 +209,39 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
-def test_links_between_members_that_were_not_drawn(spark, monkeypatch, tmp_path):
+def test_links_past_the_first_of_a_bucket(spark, tmp_path):
     # All documents share one bucket; each even one is linked with the next only.
-    monkeypatch.setattr(minhash, "_FINE_BANDS", np.zeros((1, 0), int))
     rows = [(i, numbered(1000 * (i // 2), 60) + (" end" if i % 2 else "")) for i in range(40)]
     pairs = spark.createDataFrame(rows, "doc_id long, text string")
-    members = pairs.selectExpr("doc_id", "doc_id as root")
-    roots = minhash.link_past_centres(pairs, members, spark.createDataFrame([], "node long, root long"), str(tmp_path))
-    assert {(r["node"], r["root"]) for r in roots.collect()} == {(i + 1, i) for i in range(0, 40, 2)}
+    members = pairs.selectExpr("doc_id", "doc_id as root", "1L as bucket")
+    links = minhash.links_between_components(pairs, members, str(tmp_path))
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
+
+
+def test_thousands_of_variants_of_one_text(spark, monkeypatch):
+    # Most variants are a little too different from each other, some are similar enough.
+    monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 300)
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(2500):
+        words = np.array(numbered(0, 120).split())
+        for place in rng.choice(120, rng.integers(2, 9), replace=False):
+            words[place] = f"v{rng.integers(3)}"
+        texts.append(words)
+    grams = [[" ".join(t[i : i + 5]) for i in range(116)] for t in texts]
+    column = {g: i for i, g in enumerate({g for row in grams for g in row})}
+    held = np.zeros((len(texts), len(column)), np.float32)
+    for row, mine in zip(held, grams):
+        row[[column[g] for g in mine]] = 1
+    n, common = held.sum(1), held @ held.T
+    linked = 100 * common >= 75 * (n[:, None] + n[None] - common)
+    root = np.arange(len(texts))
+    for _ in range(50):
+        root = np.where(linked, root[None], len(texts)).min(1)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(table).collect()}
+    assert 100 < len(set(root.tolist())) < 2400
+    assert found == dict(enumerate(root.tolist()))
 
 
 def test_license_places(spark, docs):
