@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.text import positions, run_key, run_text, text_key, word_blocks, word_runs, words_of
+from forumlens.llm.text import BLOCK, positions, run_key, run_text, text_key, word_blocks, words_of
 from forumlens.session import new_work_dir, table_path, write_and_reload
 
 WINDOW = 13
@@ -43,25 +43,38 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     """
     spark = docs.sparkSession
     windows = write_and_reload(item_windows(items, window), new_work_dir(spark, "item_windows"))
+    # One row per length, of which there are at most ``window``.
     sizes = windows.groupBy("length").agg(F.sum(F.length("wanted") + 64).alias("chars")).orderBy("length").collect()
-    keys = ["doc_id", "text_key"]
-    blocks = word_blocks(docs, [F.col("doc_id"), text_key(F.col("text")).alias("text_key")], window - 1)
-    hits = None
-    for size in sizes:
-        length = size["length"]
-        runs = word_runs(blocks, length)
-        passes = -(-size["chars"] // BROADCAST_CHARS)
-        for part in range(passes):
-            wanted = windows.where((F.col("length") == length) & (F.pmod("wanted_key", F.lit(passes)) == part))
-            # Both have as many words, so one begins with the other only if they are equal.
-            same = (F.col("key") == F.col("wanted_key")) & F.startswith(F.concat("wanted", F.lit(" ")), F.concat(run_text(length), F.lit(" ")))
-            found = runs.join(F.broadcast(wanted), same).select(*keys, (F.col("base") + F.col("offset")).alias("start"), "length", "item_id")
-            hits = found if hits is None else hits.unionAll(found)
-    if hits is None:
+    if not sizes:
         return docs.select("doc_id", text_key(F.col("text")).alias("text_key")).limit(0).select(
             "*", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id")
         )
-    return hits
+    keys = ["doc_id", "text_key"]
+    blocks = word_blocks(docs, [F.col("doc_id"), text_key(F.col("text")).alias("text_key")], window - 1)
+
+    def runs_of(length: int) -> F.Column:
+        starts = positions(0, F.least(F.size("chunk") - length, F.lit(BLOCK - 1)))
+        return F.transform(starts, lambda i: F.struct(i.alias("offset"), F.lit(length).alias("size"), run_key(F.col("chunk"), i, length).alias("key")))
+
+    # The runs of all lengths come from one pass over the texts.
+    runs = blocks.select("*", F.inline(F.concat(*[runs_of(size["length"]) for size in sizes])))
+    passes = -(-sum(size["chars"] for size in sizes) // BROADCAST_CHARS)
+    # Both have as many words, so one begins with the other only if they are equal.
+    same = (F.col("key") == F.col("wanted_key")) & (F.col("size") == F.col("length"))
+    same &= F.startswith(F.concat("wanted", F.lit(" ")), F.concat(run_text(F.col("size")), F.lit(" ")))
+    found = [runs.join(F.broadcast(windows.where(F.pmod("wanted_key", F.lit(passes)) == part)), same) for part in range(passes)]
+    return reduce(DataFrame.unionAll, found).select(*keys, (F.col("base") + F.col("offset")).alias("start"), "length", "item_id")
+
+
+def merged_spans(hits: DataFrame) -> DataFrame:
+    """Per document and text, the runs of words that the hits cover together, in order."""
+    ends = hits.select("doc_id", "text_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
+    text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    covered = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ends.withColumn("opens", F.coalesce((F.col("start") > covered).cast("int"), F.lit(1)))
+    runs = runs.withColumn("run", F.sum("opens").over(text)).groupBy("doc_id", "text_key", "run")
+    spans = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    return spans.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: int = 20) -> DataFrame:
@@ -75,28 +88,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     each by its own text. Items without an id mark words but are not named. Other columns of
     either table are ignored.
     """
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))),
-        F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= x["start"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-                        F.greatest(F.try_element_at(done, F.lit(-1))["end"], x["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
-    )
-    found = (
-        benchmark_hits(docs, items, window)
-        .groupBy("doc_id", "text_key")
-        .agg(merged.alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-        .select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "spans", "item_ids")
-    )
+    hits = write_and_reload(benchmark_hits(docs, items, window), new_work_dir(docs.sparkSession, "benchmark_hits"))
+    named = hits.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    spans = merged_spans(hits).select(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key"), "spans")
+    found = named.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key")))
+    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "spans", "item_ids")
     counted = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     hit = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]), F.lit(0).cast("long"))
     return (

@@ -97,27 +97,31 @@ def mixing_plan(docs: DataFrame, seed: int = 0, max_epochs: int = MAX_EPOCHS) ->
     return sources.join(cuts, same, "left").select("source", "source_size", "target", "whole", "cut")
 
 
+def _planned(docs: DataFrame, seed: int, max_epochs: int) -> DataFrame:
+    """All columns of ``docs`` and ``_copies``, ``_source_size`` and ``_target``."""
+    plan = mixing_plan(docs, seed, max_epochs)
+    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
+    plan = write_and_reload(plan, new_work_dir(docs.sparkSession, "mixing_plan"))
+    once_more = F.coalesce((draw(seed) <= F.col("_cut")).cast("int"), F.lit(0))
+    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_source")), "left")
+    return joined.withColumn("_copies", F.col("_whole") + once_more).drop("_source", "_whole", "_cut")
+
+
 def with_copies(docs: DataFrame, seed: int = 0, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Add ``copies`` (how often the mix takes the document), ``source_size`` and ``target``.
 
     A null source is a source of its own. Empty and null texts have size 0; a source without
-    words is not taken. Repeated rows draw alike. An empty table gives an empty table.
+    words is not taken. Repeated rows draw alike. An empty table gives an empty table. Columns that
+    already have one of the three names are replaced.
     """
-    plan = mixing_plan(docs, seed, max_epochs).withColumnRenamed("source", "plan_source").withColumnRenamed("target", "plan_target")
-    plan = write_and_reload(plan.withColumnRenamed("source_size", "plan_size"), new_work_dir(docs.sparkSession, "mixing_plan"))
-    once_more = F.coalesce((draw(seed) <= F.col("cut")).cast("int"), F.lit(0))
-    return (
-        docs.drop("copies", "source_size", "target")
-        .join(plan, docs["source"].eqNullSafe(F.col("plan_source")), "left")
-        .withColumns({"copies": F.col("whole") + once_more, "source_size": F.col("plan_size"), "target": F.col("plan_target")})
-        .drop("plan_source", "plan_size", "plan_target", "whole", "cut")
-    )
+    added = ("copies", "source_size", "target")
+    return _planned(docs, seed, max_epochs).drop(*added).withColumnsRenamed({f"_{c}": c for c in added})
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it."""
-    mixed = with_copies(docs, seed).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mixed corpus: every document, with all its columns, as often as the mix takes it."""
+    mixed = _planned(docs, seed, MAX_EPOCHS).where("_copies > 0")
+    return mixed.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ def plan_shards(docs: DataFrame, shards: int = SHARDS) -> ShardPlan:
     heavy = [tuple(r) for r in groups.where(F.col("bytes") > HEAVY * total / shards).collect()]
     room = [total / shards] * shards
     placed = _place_heavy(heavy, room)
-    light = sized.join(F.broadcast(_placed_table(docs.sparkSession, placed)), F.col("key") == F.col("placed_key"), "left_anti")
+    light = sized.join(F.broadcast(_placed_table(docs.sparkSession, placed)), F.col("key") == F.col("_placed_key"), "left_anti")
     chance = F.pmod(F.xxhash64(F.lit(SEED + 1), "doc_id", "key"), F.lit(1 << 30)) / (1 << 30)
     drawn = light.withColumn("draws", F.floor(F.col("size") * (DRAWS / total) + chance)).where("draws > 0")
     free = [max(0.0, r) for r in room]
@@ -88,7 +88,7 @@ def plan_shards(docs: DataFrame, shards: int = SHARDS) -> ShardPlan:
 
 
 def _placed_table(spark: SparkSession, placed: list[tuple[int, int, int, int]]) -> DataFrame:
-    return spark.createDataFrame(placed, "placed_key long, first int, last int, placed_shard int")
+    return spark.createDataFrame(placed, "_placed_key long, _first int, _last int, _placed_shard int")
 
 
 def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -102,11 +102,11 @@ def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     by_range = sum(((F.col("_key") > F.lit(s)).cast("int") for s in plan.splitters), F.lit(0))
     placed = _placed_table(docs.sparkSession, plan.placed)
     keyed = docs.drop("shard").withColumns({"_key": text_key(F.col("text")), "_slice": _slice()})
-    inside = (F.col("_key") == F.col("placed_key")) & F.col("_slice").between(F.col("first"), F.col("last"))
+    inside = (F.col("_key") == F.col("_placed_key")) & F.col("_slice").between(F.col("_first"), F.col("_last"))
     return (
         keyed.join(F.broadcast(placed), inside, "left")
-        .withColumn("shard", F.coalesce("placed_shard", by_range))
-        .drop("_key", "_slice", "placed_key", "first", "last", "placed_shard")
+        .withColumn("shard", F.coalesce("_placed_shard", by_range))
+        .drop("_key", "_slice", "_placed_key", "_first", "_last", "_placed_shard")
     )
 
 
