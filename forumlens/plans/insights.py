@@ -18,7 +18,8 @@ from forumlens.plans.ingest import INGEST_CTES, post_store
 from forumlens.plans.tokens import remove_stopwords
 from forumlens.session import new_work_dir, write_and_reload
 
-N_TOPICS = 12
+#: Topics of the corpus, and the largest share of comments that may hold one of their words.
+N_TOPICS, MAX_SHARE = 12, 0.03
 
 NEWS_SOURCES_SQL = rf"""
 WITH {INGEST_CTES},
@@ -59,6 +60,9 @@ def community_topics(spark: SparkSession, folder: str, study: Study = DEFAULT) -
     """What do the communities talk about? Topics of the whole corpus, with their leading words and
     each month's share of them in both communities (100 % together)."""
     tokens = write_and_reload(remove_stopwords(spark, folder, study), new_work_dir(spark, "token_rows"))
-    vocabulary = [term for term, _ in fx.vocabulary_list(fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length))]
+    common = MAX_SHARE * tokens.count()
+    # Words that many comments hold say nothing about their subject.
+    terms = fx.vocabulary_list(fx.top_vocabulary(tokens, study.vocabulary_size, study.min_term_length))
+    vocabulary = [term for term, n in terms if n <= max(1, common)]
     rows, model = topics.fit_topics(tokens, vocabulary, N_TOPICS, study.seed)
     return topics.monthly_topics(rows).join(topics.topic_words(model, vocabulary), "topic").select("month", "sub", "topic", "words", "pct", "n_comments")
