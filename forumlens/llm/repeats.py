@@ -3,7 +3,8 @@
 Sorting all suffixes of a corpus in one place is out of reach, and not needed: equal strings
 have equal rarest parts. Each 100-byte string is filed under an anchor, the 32 bytes in it with
 the smallest hash. Neighbouring strings mostly share their anchor and form one piece. Anchors
-that occur once are done with. Equal pieces count once, and where an anchor has several pieces,
+that occur once are done with: a first pass counts anchors, a second one files the pieces of
+those that repeat, so pieces that nothing else can equal are never stored. Equal pieces count once, and where an anchor has several pieces,
 a suffix array over them finds the strings they have in common and where each stands first.
 
 A phrase that stands in many texts with other words around it gives its anchor more pieces than
@@ -16,16 +17,18 @@ when the key is the whole string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.suffixes import common_prefixes, suffix_order
+from forumlens.llm.text import text_key
 from forumlens.session import new_work_dir, table_path, write_and_reload
 
 LENGTH = 100
@@ -52,11 +55,11 @@ def gram_hashes(text: bytes) -> np.ndarray:
     return gram
 
 
-def pieces(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
-    """File all strings of :data:`LENGTH` bytes of a text under their anchors.
+def anchored(text: bytes) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Find the anchors of all strings of :data:`LENGTH` bytes of a text, stretch by stretch.
 
-    Yields ``start`` and ``count`` of runs of strings with one anchor, the anchor's hash, and a
-    hash of the bytes that the run covers.
+    Yields where the stretch begins and its bytes; then, for each run of strings with one anchor,
+    the place of the first string in the stretch, the number of strings, and the anchor's hash.
     """
     for base in range(0, len(text) - LENGTH + 1, STRETCH):
         part = text[base : base + STRETCH + LENGTH - 1]
@@ -71,28 +74,38 @@ def pieces(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, li
             least = np.minimum(least[: size - reach], least[reach - size :])
         start = np.flatnonzero(np.diff(least, prepend=~least[:1]))
         count = np.diff(np.append(start, len(least)))
-        anchor = gram[(least[start] & np.uint64((1 << 24) - 1)).astype(np.int64)]
-        view = memoryview(part)
-        covered = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())]
-        yield start + base, count, anchor, covered
+        yield base, part, start, count, gram[(least[start] & np.uint64((1 << 24) - 1)).astype(np.int64)]
 
 
-_PIECES = "doc_id long, start long, count int, anchor long, piece long"
+def _file_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of a batch of texts, each with its number of runs."""
+    for batch in batches:
+        for text in batch.column("text"):
+            for *_, anchor in anchored(text.as_buffer().to_pybytes()):
+                found, runs = np.unique(anchor, return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(runs.astype(np.int64))], names=["anchor", "runs"])
+
+
+_PIECES = "doc long, key long, start long, count int, anchor long, piece long"
 
 
 def _file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of a batch of texts, each with a hash of the bytes that it covers as ``piece``."""
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for start, count, anchor, covered in pieces(text.as_buffer().to_pybytes() if text.is_valid else b""):
+        for doc, key, text in zip(batch.column("doc").to_pylist(), batch.column("key").to_pylist(), batch.column("text")):
+            for base, part, start, count, anchor in anchored(text.as_buffer().to_pybytes()):
+                view = memoryview(part)
+                covered = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())]
                 yield pa.record_batch(
                     [
-                        pa.array(np.full(len(start), doc_id, np.int64)),
-                        pa.array(start),
+                        pa.array(np.full(len(start), doc, np.int64)),
+                        pa.array(np.full(len(start), key, np.int64)),
+                        pa.array(start + base),
                         pa.array(count.astype(np.int32)),
                         pa.array(anchor.view(np.int64)),
                         pa.array(np.array(covered, np.uint64).view(np.int64)),
                     ],
-                    names=["doc_id", "start", "count", "anchor", "piece"],
+                    names=["doc", "key", "start", "count", "anchor", "piece"],
                 )
 
 
@@ -105,7 +118,7 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_starts(table: pd.DataFrame) -> pd.DataFrame:
     """Which strings of these pieces also stand earlier, in another one of them.
 
-    ``table`` has ``doc_id``, ``start`` and ``covered`` (bytes). Returns ``doc_id``
+    ``table`` has ``doc``, ``key``, ``start`` and ``covered`` (bytes). Returns ``doc``, ``key``
     and ranges ``low`` to ``high`` (exclusive) of starts.
     """
     text = np.frombuffer(b"".join(table["covered"]), np.uint8)
@@ -116,13 +129,16 @@ def repeated_starts(table: pd.DataFrame) -> pd.DataFrame:
     order = suffix_order(text, LENGTH)
     order = order[whole[order]]
     group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH)
-    doc, place = table["doc_id"].to_numpy()[owner[order]], table["start"].to_numpy()[owner[order]] + offset[order]
-    by_place = np.lexsort((place, doc, group))
+    place = np.stack([table["doc"].to_numpy()[owner[order]], table["key"].to_numpy()[owner[order]], table["start"].to_numpy()[owner[order]] + offset[order]])
+    by_place = np.lexsort((*place[::-1], group))
+    group, place = group[by_place], place[:, by_place]
+    # A repeated row has the same places as the first one; those are not later.
+    first = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, np.arange(len(group)), 0))
     later = np.zeros(len(text), bool)
-    later[order[by_place]] = np.diff(group[by_place], prepend=-1) == 0
+    later[order[by_place]] = (place != place[:, first]).any(axis=0)
     low, high = runs_of(later)
-    first = table["start"].to_numpy()[owner[low]] + offset[low]
-    return pd.DataFrame({"doc_id": table["doc_id"].to_numpy()[owner[low]], "low": first, "high": first + high - low})
+    start = table["start"].to_numpy()[owner[low]] + offset[low]
+    return pd.DataFrame({"doc": table["doc"].to_numpy()[owner[low]], "key": table["key"].to_numpy()[owner[low]], "low": start, "high": start + high - low})
 
 
 def _compare_pieces(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,7 +166,9 @@ def _find_anchors(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield table.assign(at=[int((gram_hashes(c) == a).argmax()) for c, a in zip(table["covered"], anchors)])
 
 
-_PARTS = "anchor long, piece long, doc_id long, start long, at int, covered binary"
+_PARTS = "anchor long, piece long, doc long, key long, start long, at int, covered binary"
+_RANGES = "doc long, key long, low long, high long"
+_ELSEWHERE = "doc <> first_doc or key <> first_key or start <> first_start"
 
 
 def halve(covered: bytes, at: int, room: int) -> Iterator[tuple[int, int, bytes, bytes]]:
@@ -169,86 +187,110 @@ def halve(covered: bytes, at: int, room: int) -> Iterator[tuple[int, int, bytes,
         yield before, at - before, covered[at : at + size + half], covered[before:]
 
 
+def _places(firsts: DataFrame) -> DataFrame:
+    return firsts.select("anchor", "piece", *[F.col(c).alias(f"first_{c}") for c in ("doc", "key", "start")])
+
+
 def split_crowds(crowded: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """File the pieces of crowded anchors anew until no key has more than :data:`CROWD` different ones.
 
-    ``crowded`` has ``anchor``, ``doc_id``, ``start`` and ``covered``. Returns the pieces to
-    compare, in the same columns, and ranges (``doc_id``, ``low``, ``high``) of pieces that are
-    copies of earlier ones.
+    ``crowded`` has ``anchor``, ``doc``, ``key``, ``start`` and ``covered``. Returns the pieces to
+    compare, in the same columns, and ranges (``doc``, ``key``, ``low``, ``high``) of pieces that
+    are copies of earlier ones.
     """
     room, ready, copies = LENGTH - GRAM, [], []
-    crowded = crowded.mapInPandas(_find_anchors, "anchor long, doc_id long, start long, covered binary, at int")
+    crowded = crowded.mapInPandas(_find_anchors, "anchor long, doc long, key long, start long, covered binary, at int")
     while True:
 
         def split(tables: Iterator[pd.DataFrame], room: int = room) -> Iterator[pd.DataFrame]:
             for table in tables:
                 rows = [
-                    (xxhash.xxh3_64_intdigest(part, 1), xxhash.xxh3_64_intdigest(inside), doc_id, start + first, place, inside)
-                    for doc_id, start, at, covered in zip(table["doc_id"], table["start"], table["at"], table["covered"])
+                    (xxhash.xxh3_64_intdigest(part, 1), xxhash.xxh3_64_intdigest(inside), doc, key, start + first, place, inside)
+                    for doc, key, start, at, covered in zip(*(table[c] for c in ("doc", "key", "start", "at", "covered")))
                     for first, place, part, inside in halve(covered, at, room)
                 ]
-                out = pd.DataFrame(rows, columns=["anchor", "piece", "doc_id", "start", "at", "covered"])
+                out = pd.DataFrame(rows, columns=["anchor", "piece", "doc", "key", "start", "at", "covered"])
                 yield out.assign(**{c: out[c].to_numpy(np.uint64).view(np.int64) for c in ("anchor", "piece")})
 
         parts = write_and_reload(crowded.mapInPandas(split, _PARTS), f"{work}/parts{room}")
-        firsts = parts.groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "start", "at", "covered")).alias("first"))
+        firsts = parts.groupBy("anchor", "piece").agg(F.min(F.struct("doc", "key", "start", "at", "covered")).alias("first"))
         firsts = write_and_reload(firsts.select("anchor", "piece", "first.*"), f"{work}/part_firsts{room}")
-        first = firsts.select("anchor", "piece", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
-        again = parts.join(first, ["anchor", "piece"]).where("doc_id <> first_id or start <> first_start")
-        copies.append(again.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.octet_length("covered") - LENGTH + 1).alias("high")))
+        again = parts.join(_places(firsts), ["anchor", "piece"]).where(_ELSEWHERE)
+        copies.append(again.select("doc", "key", F.col("start").alias("low"), (F.col("start") + F.octet_length("covered") - LENGTH + 1).alias("high")))
         sizes = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-        ready.append(firsts.join(sizes.where(F.col("n") <= CROWD), "anchor", "left_semi").select("anchor", "doc_id", "start", "covered"))
+        ready.append(firsts.join(sizes.where(F.col("n") <= CROWD), "anchor", "left_semi").select("anchor", "doc", "key", "start", "covered"))
         crowded = firsts.join(sizes.where(F.col("n") > CROWD), "anchor", "left_semi")
         room //= 2
         if not room or crowded.isEmpty():
             return reduce(DataFrame.unionAll, ready), reduce(DataFrame.unionAll, copies)
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Every query inside drops its shuffle files when it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _named(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Rows under ``doc``, the id, and ``key``, which tells rows with repeated ids apart.
+
+    Rows without an id get the smallest one.
+    """
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), text_key(F.col("text")).alias("key"), *columns)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``low``, ``high``: ranges of byte places whose next 100 bytes also start earlier."""
-    spark = docs.sparkSession
-    # Every step is stored, so its shuffle files can go as soon as it is done.
-    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    work = new_work_dir(spark, "repeats")
-    texts = docs.select("doc_id", "text")
-    filed = write_and_reload(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_file_pieces, _PIECES), f"{work}/pieces")
-    anchors = filed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("piece") < F.max("piece")).alias("mixed")).where("n > 1").drop("n")
-    again = write_and_reload(filed.join(anchors, "anchor"), f"{work}/again")
-    firsts = again.groupBy("anchor", "piece", "mixed").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
-    firsts = write_and_reload(firsts.select("anchor", "piece", "mixed", "first.*"), f"{work}/firsts")
+    """``doc``, ``key``, ``low``, ``high``: ranges of byte places whose next 100 bytes also start earlier."""
+    work = new_work_dir(docs.sparkSession, "repeats")
+    texts = _named(docs, F.col("text"))
+    long_ones = texts.where(F.octet_length("text") >= LENGTH)
+    anchors = long_ones.select("text").mapInArrow(_file_anchors, "anchor long, runs long").groupBy("anchor").agg(F.sum("runs").alias("runs"))
+    anchors = write_and_reload(anchors.where("runs > 1").select("anchor"), f"{work}/anchors")
+    again = write_and_reload(long_ones.mapInArrow(_file_pieces, _PIECES).join(anchors, "anchor"), f"{work}/again")
+    firsts = again.groupBy("anchor", "piece").agg(F.min(F.struct("doc", "key", "start", "count")).alias("first"))
+    firsts = write_and_reload(firsts.select("anchor", "piece", "first.*"), f"{work}/firsts")
 
     raw = F.col("text").cast("binary")
     cut = F.substring(raw, (F.col("w.start") + 1).cast("int"), F.col("w.count") + LENGTH - 1)
 
     def with_bytes(found: DataFrame) -> DataFrame:
-        wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("wanted"))
-        placed = texts.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
-        return placed.select("w.anchor", "doc_id", "w.start", cut.alias("covered"))
+        wanted = found.groupBy("doc", "key").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("wanted"))
+        placed = texts.join(wanted, ["doc", "key"]).select("doc", "key", "text", F.explode("wanted").alias("w"))
+        return placed.select("w.anchor", "doc", "key", "w.start", cut.alias("covered"))
 
     # The pieces that share an anchor with other ones.
-    mixed = firsts.where("mixed")
-    crowds = write_and_reload(mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor"), f"{work}/crowds")
-    shared, copied = with_bytes(mixed), None
+    sizes = write_and_reload(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), f"{work}/sizes")
+    crowds = sizes.where(F.col("n") > CROWD)
+    shared, copied = with_bytes(firsts.join(sizes.where(F.col("n") <= CROWD), "anchor", "left_semi")), None
     if not crowds.isEmpty():
-        shared = with_bytes(mixed.join(crowds, "anchor", "left_anti"))
-        parts, copied = split_crowds(with_bytes(mixed.join(crowds, "anchor", "left_semi")), work)
+        parts, copied = split_crowds(with_bytes(firsts.join(crowds, "anchor", "left_semi")), work)
         shared = shared.unionAll(parts)
-    compared = shared.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare_pieces, "doc_id long, low long, high long")
+    compared = shared.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare_pieces, _RANGES)
     if copied is not None:
         compared = compared.unionAll(copied)
-    first = firsts.select("anchor", "piece", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
-    copies = again.join(first, ["anchor", "piece"]).where("doc_id <> first_id or start <> first_start")
-    return copies.select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("count")).alias("high")).unionAll(compared)
+    copies = again.join(_places(firsts), ["anchor", "piece"]).where(_ELSEWHERE)
+    return copies.select("doc", "key", F.col("start").alias("low"), (F.col("start") + F.col("count")).alias("high")).unionAll(compared)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``kept`` (bytes), ``n_removed`` and ``n_spans``, one row per document.
+    """``doc_id``, ``n_bytes``, ``kept`` (bytes), ``n_removed`` and ``n_spans``, one row per input row.
 
     A byte is removed if it lies in a string of 100 bytes that also starts earlier: in a
     document with a smaller id or before in the same one. Overlaps count, and strings are
-    judged on the input. A null text is empty. ``doc_id`` is expected to be unique.
+    judged on the input. A null text is empty. Rows without an id come first. Rows with one id
+    and different texts follow in order of a hash of the text; rows that repeat both are one
+    document and have the same result. Other columns are ignored.
     """
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    spark = docs.sparkSession
+    with _short_lived_shuffles(spark):
+        ranges = repeated_ranges(docs).groupBy("doc", "key").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+        ranges = write_and_reload(ranges, new_work_dir(spark, "repeated_ranges"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -265,7 +307,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    joined = docs.select("doc_id", raw.alias("raw")).join(ranges, "doc_id", "left")
+    joined = _named(docs, F.col("doc_id"), raw.alias("raw")).join(ranges, ["doc", "key"], "left")
     return joined.select("doc_id", F.octet_length("raw").cast("long").alias("n_bytes"), cut("raw", "ranges").alias("c")).select("doc_id", "n_bytes", "c.*")
 
 

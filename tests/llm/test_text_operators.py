@@ -75,6 +75,17 @@ def test_repeated_passages_match_brute_force(spark, docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_repeated_and_missing_ids_are_kept_apart(spark):
+    one, two = numbered(0, 60), numbered(200, 60)
+    rows = [(None, one, 1), (3, two + one, 2), (3, numbered(400, 9), 3), (3, numbered(400, 9), 4), (3, two + "x", 5), (None, None, 6), (9, one, 7)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, start long")).collect()
+    removed = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found)
+    # Of the two texts with id 3 that begin alike, the later one by hash loses the beginning.
+    assert len(found) == len(rows)
+    assert [r for r in removed if r[0] != 3] == [(0, 0, 0), (0, len(one), 0), (9, len(one), len(one))]
+    assert sum(r[2] for r in removed if r[0] == 3) == len(one) + len(two)
+
+
 def test_phrases_in_many_texts_are_compared_in_small_groups(spark, monkeypatch):
     rng = np.random.default_rng(5)
     phrases = ["".join(rng.choice(list("abcdefgh"), n)) for n in (40, 70, 97)]
