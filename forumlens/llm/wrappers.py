@@ -13,7 +13,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from forumlens.session import new_work_dir, table_path, write_and_reload
 
-#: Elements whose content is no text of the page.
-_RAW = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object"
+#: Elements whose content is not markup, nor text of the page.
+_RAW = "script|style|title|textarea|iframe"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][\w:-]*)(?P<marks>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
@@ -34,13 +34,18 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd lab
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Containers beside the article, by element and by name in class, id or role. Longer names such
 #: as "no-sidebar" or "has-comments" tell about the page, not about the container.
-_BESIDE = set("head nav header footer aside form menu dialog".split())
-_TALK = set("comment comments commentlist comment-list comments-area disqus disqus-thread replies respond".split())
+_BESIDE = set("head nav header footer aside form menu dialog noscript template object select button svg".split())
+#: Controls and drawings hold no blocks of text: an open one ends where such a block begins.
+_BLOCKLESS = {"select", "button", "svg"}
+_BLOCKS = set("address article aside blockquote body dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split())
+_ANSWER = set("comment comment-body comment-item comment-content comment-text reply".split())
+_TALK = _ANSWER | set("comments commentlist comment-list comments-area disqus disqus-thread replies respond".split())
 _BESIDE_NAMES = _TALK | set(
     "ad ads advert adverts advertisement banner sponsored promo cookie cookies consent notice notices alert popup modal nav navigation "
     "navbar menu breadcrumb breadcrumbs header footer sidebar aside share sharing "
     "social related recommended newsletter subscribe login search form complementary contentinfo "
     "site-header site-footer site-navigation main-navigation main-nav main-menu nav-menu nav-bar side-bar widget-area related-posts "
+    "teaser teasers tags tag-list taglist post-tags entry-tags more-stories "
     "share-buttons social-links cookie-banner cookie-notice cookie-consent ad-banner ad-container ad-slot ad-wrapper".split()
 )
 _ARTICLE = {"article", "main"}
@@ -48,14 +53,18 @@ _ARTICLE = {"article", "main"}
 _WHOLE = _ARTICLE | {"html", "body"}
 #: Part of the text that a marked container must hold to be taken for the article's place.
 _MOST = 0.7
+#: Levels of elements in a page's tree. Deeper ones are read as blocks of the element at this level;
+#: only those beside the article still get a level of their own, down to twice this depth.
+DEEPEST = 100
 
 
 @dataclass
 class Element:
-    """An element of a page: its kind, and its elements and texts in order."""
+    """An element of a page: its kind, its elements and texts in order, and its level in the tree."""
 
     kind: str
     content: list[Element | str] = field(default_factory=list)
+    level: int = 0
 
     @property
     def tag(self) -> str:
@@ -64,8 +73,16 @@ class Element:
     @property
     def beside(self) -> bool:
         tag, *names = self.kind.split(".")
+        if tag == "article":
+            return not _ANSWER.isdisjoint(names)
         return tag in _BESIDE or tag not in _WHOLE and not _BESIDE_NAMES.isdisjoint(names)
 
+    @property
+    def heads_article(self) -> bool:
+        """Whether this header, if it stands in an article, holds the article's title."""
+        tag, *names = self.kind.split(".")
+        return tag == "header" and (_BESIDE_NAMES - {"header"}).isdisjoint(names)
+
     @property
     def may_hold_article(self) -> bool:
         """Whether an element beside the article is so by a mark, or a form, that may as well be around it."""
@@ -85,7 +102,10 @@ def parse(page: str) -> Element:
             if token["close"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if depth:
+                    shared = stack[depth].level == stack[depth - 1].level
                     del stack[depth:]
+                    if shared:
+                        stack[-1].content.append(Element("end"))
             elif tag in _VOID:
                 if tag != "img" and tag != "wbr":
                     stack[-1].content.append(" ")
@@ -94,10 +114,20 @@ def parse(page: str) -> Element:
                 element = Element(".".join([tag, *sorted({re.sub(r"[^a-z]+", "-", m).strip("-") for m in marks} - {""})]))
                 if tag in _INLINE and not element.beside:
                     continue
+                if tag in _BLOCKS:
+                    drawn = next((i for i in range(len(stack) - 1, max(0, len(stack) - 9), -1) if stack[i].tag in _BLOCKLESS), 0)
+                    if drawn:
+                        del stack[drawn:]
                 if tag not in _INLINE:
                     while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag == tag == "li"):
                         stack.pop()
-                stack[-1].content.append(element)
+                element.level = stack[-1].level
+                if element.level < DEEPEST or element.beside and element.level < 2 * DEEPEST:
+                    element.level += 1
+                    stack[-1].content.append(element)
+                else:
+                    stack[-1].content.append(Element("end"))
+                    element.content = stack[-1].content
                 if not token["marks"].endswith("/"):
                     stack.append(element)
     return root
@@ -215,13 +245,15 @@ def unpack(row: list) -> Part:
 class Rule:
     """Where the article stands: in article elements, or else at a path of kinds, without fixed texts.
 
-    ``kept`` are kinds that are read although their marks put them beside the article.
+    ``kept`` are kinds that are read although their marks put them beside the article. ``others``
+    are paths of article elements with something else in them, such as teasers or answers.
     """
 
     marked: bool = True
     path: tuple[str, ...] = ()
     fixed: frozenset[str] = frozenset()
     kept: frozenset[str] = frozenset()
+    others: frozenset[tuple[str, ...]] = frozenset()
 
     def skips(self, element: Element) -> bool:
         return element.beside and element.kind not in self.kept
@@ -239,6 +271,28 @@ def _articles(wrapper: Part, rule: Rule) -> list[Part]:
     return [p for p in _inside(wrapper, rule) if p.kind.partition(".")[0] in _ARTICLE]
 
 
+def _article_places(part: Part, rule: Rule, above: tuple[str, ...] = (), many: bool = False) -> Iterator[tuple[tuple[str, ...], Part, bool]]:
+    """Path and part of each article element, and whether a page can have several of them there."""
+    for p in part.parts:
+        if p.kind != "#" and not rule.skips(Element(p.kind)):
+            path, several = (*above, p.kind), many or p.repeated
+            if p.kind.partition(".")[0] == "article":
+                yield path, p, several
+                # Inside it, only what repeats there is one of several.
+                several = False
+            yield from _article_places(p, rule, path, several)
+
+
+def _other_articles(wrapper: Part, rule: Rule) -> frozenset[tuple[str, ...]]:
+    """Paths of repeated article elements beside or inside a single one that holds more text."""
+    places = list(_article_places(wrapper, rule))
+    single = [(path, p) for path, p, several in places if not several]
+    listed = [(path, p) for path, p, several in places if several]
+    if sum(p.size for path, p in single) <= sum(p.size for path, p in listed):
+        return frozenset()
+    return frozenset(path for path, _ in listed) - {path for path, _ in single}
+
+
 def _holders(part: Part, least: float) -> Iterator[str]:
     """Kinds of marked containers that hold so much text that the article must be in them."""
     for p in part.parts:
@@ -269,7 +323,7 @@ def rule_of(wrapper: Part, pages: int) -> Rule:
     around = _articles(wrapper, Rule()) or [wrapper]
     rule = Rule(kept=frozenset(kind for p in around for kind in _holders(p, max(1, _MOST * p.size))))
     if _articles(wrapper, rule):
-        return rule
+        return replace(rule, others=_other_articles(wrapper, rule))
     if pages < 2:
         return Rule(False, kept=rule.kept)
     # Down to the smallest container outside of which all pages are alike.
@@ -289,13 +343,16 @@ def main_text(page: str, rule: Rule) -> str:
     root = parse(page)
     found: list[str] = []
 
-    def read(element: Element, wanted: bool) -> None:
+    def read(element: Element, wanted: bool, titled: bool, above: tuple[str, ...]) -> None:
         for item in texts(element):
             if isinstance(item, str):
                 if wanted and item not in rule.fixed:
                     found.append(item)
-            elif not rule.skips(item):
-                read(item, wanted or (rule.marked and item.tag in _ARTICLE))
+            elif not rule.skips(item) or titled and item.heads_article:
+                path = (*above, item.kind) if rule.others else above
+                if path not in rule.others:
+                    opens = item.tag in _ARTICLE
+                    read(item, wanted or rule.marked and opens, titled or item.tag == "article", path)
 
     start = root
     for kind in rule.path:
@@ -303,7 +360,7 @@ def main_text(page: str, rule: Rule) -> str:
         if inner is None:
             break
         start = inner
-    read(start, not rule.marked)
+    read(start, not rule.marked, start.tag == "article", ())
     if not found and rule != (everything := Rule(False, kept=rule.kept)):
         return main_text(page, everything)
     return "\n".join(found)

@@ -186,6 +186,37 @@ def test_marks_of_the_page_do_not_hide_the_article(page):
     assert page_text(page) == "Text"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<header><h1>Site</h1></header><article><header class=entry-header><h1>Title</h1></header><p>Text</article>",
+        "<article><h1>Title</h1><svg/><p>Text</p></article><footer>x</footer>",
+        "<article><h1>Title</h1><div><button>Share<p>Text</p></div></article>",
+        "<article><h1>Title</h1><svg><g><text>drawn</text></g></svg><select><option>one</select><p>Text</p></article>",
+        "<article><h1>Title</h1><p>Text</article><article class='comment-body' id=comment-7><p>An answer</article>",
+        "<article><h1>Title</h1><p>Text</p><div class=post-tags><a>tag</a></div></article>",
+    ],
+)
+def test_title_and_text_without_controls_and_answers(page):
+    assert page_text(page) == "Title\nText"
+
+
+def test_repeated_articles_beside_a_single_one_are_teasers():
+    story = "<div class=page><article><h1>{0}</h1><p>{1}</p></article></div><section>" + "<article><h3>Other story</h3></article>" * 3 + "</section>"
+    pages = [story.format(name, "long text " * 30) for name in ("One", "Two")]
+    assert page_text(*pages) == "One\n" + ("long text " * 30).strip()
+    assert page_text("<article>First post</article><article>Second post</article>") == "First post\nSecond post"
+
+
+def test_deeply_nested_elements(spark):
+    n = 5000
+    nested = "<article>" + "<div>a" * n + "<aside>menu</aside>" + "b</div>" * n + "</article>"
+    unclosed = "<article><p>Start" + "<div><aside>" * n + "menu"
+    rows = [(1, "http://a.example/1", nested), (2, "http://a.example/2", unclosed), (3, "http://b.example/", "<ul><li>x" * n)]
+    got = {r["page_id"]: r["text"] for r in wrappers.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "\n".join("a" * n + "b" * n), 2: "Start", 3: "\n".join("x" * n)}
+
+
 def test_title_and_lead_beside_the_text_container_are_kept():
     page = "<div><ul><li>Home<li>About</ul><div class=page><h1>{0} title</h1>{1}<p class=lead>{0} lead</p><div class=text><p>{2}</p></div></div></div><p>Imprint</p>"
     one, two = page.format("One", "<h2>Only here</h2>", "long text " * 30), page.format("Two", "", "other words " * 30)
