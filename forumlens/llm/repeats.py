@@ -121,24 +121,22 @@ def repeated_starts(table: pd.DataFrame) -> pd.DataFrame:
     ``table`` has ``doc``, ``key``, ``start`` and ``covered`` (bytes). Returns ``doc``, ``key``
     and ranges ``low`` to ``high`` (exclusive) of starts.
     """
+    # In order of places, and once where rows repeat: what stands earlier is then earlier in ``text``.
+    table = table.drop_duplicates(["doc", "key", "start"]).sort_values(["doc", "key", "start"], ignore_index=True)
     text = np.frombuffer(b"".join(table["covered"]), np.uint8)
     sizes = table["covered"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(table)), sizes)
-    offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = offset < (sizes - LENGTH + 1)[owner]
+    begins = np.cumsum(sizes) - sizes
+    whole = np.arange(len(text)) - np.repeat(begins, sizes) < np.repeat(sizes - LENGTH + 1, sizes)
     order = suffix_order(text, LENGTH)
     order = order[whole[order]]
-    group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH)
-    place = np.stack([table["doc"].to_numpy()[owner[order]], table["key"].to_numpy()[owner[order]], table["start"].to_numpy()[owner[order]] + offset[order]])
-    by_place = np.lexsort((*place[::-1], group))
-    group, place = group[by_place], place[:, by_place]
-    # A repeated row has the same places as the first one; those are not later.
-    first = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, np.arange(len(group)), 0))
+    heads = np.flatnonzero(common_prefixes(text, order, LENGTH) < LENGTH)
+    first = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order))))
     later = np.zeros(len(text), bool)
-    later[order[by_place]] = (place != place[:, first]).any(axis=0)
+    later[order[order != first]] = True
     low, high = runs_of(later)
-    start = table["start"].to_numpy()[owner[low]] + offset[low]
-    return pd.DataFrame({"doc": table["doc"].to_numpy()[owner[low]], "key": table["key"].to_numpy()[owner[low]], "low": start, "high": start + high - low})
+    owner = np.searchsorted(begins, low, side="right") - 1
+    start = table["start"].to_numpy()[owner] + low - begins[owner]
+    return pd.DataFrame({"doc": table["doc"].to_numpy()[owner], "key": table["key"].to_numpy()[owner], "low": start, "high": start + high - low})
 
 
 def _compare_pieces(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -86,12 +86,17 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Length of the common prefix of each place in ``order`` and the one before, up to ``most``."""
     found = np.zeros(len(order), np.int64)
+    words = np.concatenate((_words(text), np.zeros(most + 8, np.uint64)))
     open_ = np.arange(1, len(order))
-    padded = np.concatenate((text.astype(np.int16), np.full(most, -1, np.int16)))
-    for i in range(most):
-        one, two = padded[order[open_] + i], padded[order[open_ - 1] + i]
-        open_ = open_[(one == two) & (one >= 0)]
+    for shift in range(0, most, 8):
+        differ = words[order[open_] + shift] ^ words[order[open_ - 1] + shift]
+        ended = differ != 0
+        # The equal bytes before the first one that differs.
+        found[open_[ended]] = shift + sum((differ[ended] >> np.uint64(8 * i) == 0).astype(np.int64) for i in range(1, 8))
+        open_ = open_[~ended]
         if not len(open_):
             break
-        found[open_] += 1
+    found[open_] = most
+    # Zeros stand in for what is past the end.
+    found[1:] = np.minimum(found[1:], np.minimum(len(text) - np.maximum(order[1:], order[:-1]), most))
     return found

@@ -1,6 +1,7 @@
 """The training-text operators on small tables made up for the tests, odd rows included."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -108,9 +109,13 @@ def test_phrases_in_many_texts_are_compared_in_small_groups(spark, monkeypatch):
 def test_suffix_order_is_that_of_plain_sorting():
     rng = np.random.default_rng(0)
     for _ in range(60):
-        text = rng.integers(97, 97 + int(rng.integers(1, 5)), int(rng.integers(1, 150))).astype(np.uint8)
+        text = rng.integers(0, int(rng.integers(1, 5)), int(rng.integers(1, 150))).astype(np.uint8)
         raw = text.tobytes()
-        assert suffixes.suffix_order(text, 200).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+        order = suffixes.suffix_order(text, 200)
+        assert order.tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+        for most in (3, 8, 100):
+            shared = [0] + [len(os.path.commonprefix([raw[a:], raw[b:]])) for a, b in zip(order, order[1:])]
+            assert suffixes.common_prefixes(text, order, most).tolist() == [min(most, n) for n in shared]
 
 
 def test_fingerprints(spark, docs, tmp_path):
