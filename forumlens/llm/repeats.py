@@ -16,8 +16,9 @@ when the key is the whole string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -33,8 +34,8 @@ from forumlens.session import new_work_dir, table_path, write_and_reload
 
 LENGTH = 100
 GRAM = 32
-#: Bytes of a text that are looked at in one go.
-STRETCH = 1 << 22
+#: Bytes that are looked at in one go: many short texts, or a stretch of a long one.
+STRETCH = 1 << 17
 #: Bytes of pieces in one suffix array, about.
 ARRAY = 1 << 22
 #: Different pieces under one key that still fit into a suffix array.
@@ -55,35 +56,75 @@ def gram_hashes(text: bytes) -> np.ndarray:
     return gram
 
 
-def anchored(text: bytes) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """Find the anchors of all strings of :data:`LENGTH` bytes of a text, stretch by stretch.
+def stretches(texts: Iterable[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of about :data:`STRETCH` bytes: number of the text, place in it, and the bytes from there.
 
-    Yields where the stretch begins and its bytes; then, for each run of strings with one anchor,
-    the place of the first string in the stretch, the number of strings, and the anchor's hash.
+    Each string of :data:`LENGTH` bytes lies whole in one of them.
     """
-    for base in range(0, len(text) - LENGTH + 1, STRETCH):
-        part = text[base : base + STRETCH + LENGTH - 1]
-        gram = gram_hashes(part)
-        # The place in the lowest bits: of equal hashes the first one is taken.
-        least = (gram >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(gram), dtype=np.uint64)
-        reach, size = LENGTH - GRAM + 1, 1
-        while 2 * size <= reach:
-            least = np.minimum(least[:-size], least[size:])
-            size *= 2
-        if size < reach:
-            least = np.minimum(least[: size - reach], least[reach - size :])
-        start = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-        count = np.diff(np.append(start, len(least)))
-        yield base, part, start, count, gram[(least[start] & np.uint64((1 << 24) - 1)).astype(np.int64)]
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        for base in range(0, len(text) - LENGTH + 1, STRETCH):
+            part = text[base : base + STRETCH + LENGTH - 1]
+            held.append((number, base, part))
+            size += len(part)
+            if size >= STRETCH:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+@dataclass
+class Runs:
+    """Runs of strings with one anchor: the text's number, first place and length, the anchor's hash, and the bytes."""
+
+    number: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    anchor: np.ndarray
+    covered: Iterator[memoryview]
+
+
+def anchored(parts: list[tuple[int, int, bytes]]) -> Runs:
+    """Find the anchors of all strings of :data:`LENGTH` bytes in a list of :func:`stretches`."""
+    numbers, bases, texts = zip(*parts)
+    text = b"".join(texts)
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    gram = gram_hashes(text)
+    # The place in the lowest bits: of equal hashes the first one is taken, and no run goes from one text to the next.
+    least = (gram >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(gram), dtype=np.uint64)
+    reach, size = LENGTH - GRAM + 1, 1
+    while 2 * size <= reach:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    if size < reach:
+        least = np.minimum(least[: size - reach], least[reach - size :])
+    whole = np.flatnonzero(np.arange(len(text)) < np.repeat(begins + sizes - LENGTH + 1, sizes))
+    least = least[whole]
+    change = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+    start, count = whole[change], np.diff(np.append(change, len(least)))
+    owner = np.searchsorted(begins, start, side="right") - 1
+    view = memoryview(text)
+    return Runs(
+        np.array(numbers)[owner],
+        start - begins[owner] + np.array(bases)[owner],
+        count,
+        gram[(least[change] & np.uint64((1 << 24) - 1)).astype(np.int64)],
+        (view[a:b] for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())),
+    )
+
+
+def _bytes_of(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return (text.as_buffer().to_pybytes() for text in batch.column("text"))
 
 
 def _file_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of a batch of texts, each with its number of runs."""
     for batch in batches:
-        for text in batch.column("text"):
-            for *_, anchor in anchored(text.as_buffer().to_pybytes()):
-                found, runs = np.unique(anchor, return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(runs.astype(np.int64))], names=["anchor", "runs"])
+        for parts in stretches(_bytes_of(batch)):
+            found, runs = np.unique(anchored(parts).anchor, return_counts=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(runs.astype(np.int64))], names=["anchor", "runs"])
 
 
 _PIECES = "doc long, key long, start long, count int, anchor long, piece long"
@@ -92,21 +133,12 @@ _PIECES = "doc long, key long, start long, count int, anchor long, piece long"
 def _file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of a batch of texts, each with a hash of the bytes that it covers as ``piece``."""
     for batch in batches:
-        for doc, key, text in zip(batch.column("doc").to_pylist(), batch.column("key").to_pylist(), batch.column("text")):
-            for base, part, start, count, anchor in anchored(text.as_buffer().to_pybytes()):
-                view = memoryview(part)
-                covered = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())]
-                yield pa.record_batch(
-                    [
-                        pa.array(np.full(len(start), doc, np.int64)),
-                        pa.array(np.full(len(start), key, np.int64)),
-                        pa.array(start + base),
-                        pa.array(count.astype(np.int32)),
-                        pa.array(anchor.view(np.int64)),
-                        pa.array(np.array(covered, np.uint64).view(np.int64)),
-                    ],
-                    names=["doc", "key", "start", "count", "anchor", "piece"],
-                )
+        doc, key = batch.column("doc").to_numpy(), batch.column("key").to_numpy()
+        for parts in stretches(_bytes_of(batch)):
+            runs = anchored(parts)
+            pieces = np.array([xxhash.xxh3_64_intdigest(c) for c in runs.covered], np.uint64)
+            columns = [doc[runs.number], key[runs.number], runs.start, runs.count.astype(np.int32), runs.anchor.view(np.int64), pieces.view(np.int64)]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "key", "start", "count", "anchor", "piece"])
 
 
 def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
