@@ -36,10 +36,11 @@ LENGTH = 100
 GRAM = 32
 #: Bytes that are looked at in one go: many short texts, or a stretch of a long one.
 STRETCH = 1 << 17
-#: Bytes of pieces in one suffix array, about.
-ARRAY = 1 << 22
+#: Bytes of pieces in one suffix array, about; small ones stay in the processor's cache. An anchor
+#: with more pieces has an array of its own.
+ARRAY = 1 << 19
 #: Different pieces under one key that still fit into a suffix array.
-CROWD = ARRAY // (2 * LENGTH - GRAM)
+CROWD = 25_000
 _PLACE_BITS = np.uint64(24)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -173,20 +174,18 @@ def repeated_starts(table: pd.DataFrame) -> pd.DataFrame:
 
 def _compare_pieces(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Run :func:`repeated_starts` over stretches of anchors; an anchor's pieces stay together."""
-    held, size = [], 0
+    rest = None
     for table in tables:
-        held.append(table)
-        size += int(table["covered"].map(len).sum())
-        if size < ARRAY:
-            continue
-        table = pd.concat(held, ignore_index=True)
-        ready = table["anchor"] != table["anchor"].iloc[-1]
-        if ready.any():
-            yield repeated_starts(table[ready].reset_index(drop=True))
-        held = [table[~ready]]
-        size = int(held[0]["covered"].map(len).sum())
-    if size:
-        yield repeated_starts(pd.concat(held, ignore_index=True))
+        table = table if rest is None else pd.concat([rest, table], ignore_index=True)
+        # The last anchor may go on in the next table.
+        ends = np.flatnonzero(np.diff(table["anchor"].to_numpy())) + 1
+        sizes = np.cumsum(table["covered"].map(len).to_numpy())
+        cuts = ends[np.diff(sizes[ends - 1] // ARRAY, append=-1) != 0].tolist()
+        for low, high in zip([0, *cuts], cuts):
+            yield repeated_starts(table[low:high])
+        rest = table[cuts[-1] if cuts else 0 :]
+    if rest is not None and len(rest):
+        yield repeated_starts(rest)
 
 
 def _find_anchors(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -69,6 +69,7 @@ def brute_force_repeats(rows):
 @pytest.mark.parametrize("stretch", [repeats.STRETCH, 150])
 def test_repeated_passages_match_brute_force(spark, docs, empty, monkeypatch, stretch):
     monkeypatch.setattr(repeats, "STRETCH", stretch)
+    monkeypatch.setattr(repeats, "ARRAY", 4 * stretch)
     rng = np.random.default_rng(3)
     shared = ["".join(rng.choice(list("ab é"), 130)) for _ in range(4)]
     rows = [(i, "".join(shared[k] if k < 4 else "".join(rng.choice(list("abc"), 40)) for k in rng.integers(0, 8, 6))) for i in range(40)]
