@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forumlens.config import DEFAULT, Study
 from forumlens.functions import text as tx
+from forumlens.session import new_work_dir, write_and_reload
 
 # A stop-word dictionary larger than this is not a stop-word list; refuse to inline it.
 MAX_STOP_WORDS = 100_000
@@ -79,6 +80,12 @@ def _fuse_cases(occurrences: DataFrame, by: tuple[str, ...], col: str) -> DataFr
     )
 
 
+def _stored_counts(occurrences: DataFrame, by: tuple[str, ...], col: str) -> DataFrame:
+    """The counts of :func:`_fuse_cases`, stored: plurals, singulars and spellings all derive from
+    them, and the occurrences are counted once."""
+    return write_and_reload(_fuse_cases(occurrences, by, col), new_work_dir(occurrences.sparkSession, "term_counts"))
+
+
 def _merge_plurals(fused: DataFrame, by: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Fold each plural (lower case ends in s, not ss, singular present) into its singular.
 
@@ -118,7 +125,7 @@ def term_counts(
 
 def _unigram_counts(words: DataFrame, stop_words: list[str], by: tuple[str, ...], col: str):
     occurrences = words.select(*by, F.explode(col).alias("w")).where(~F.lower("w").isin(stop_words))
-    return _merge_plurals(_fuse_cases(occurrences, by, "w"), by)
+    return _merge_plurals(_stored_counts(occurrences, by, "w"), by)
 
 
 def collocation_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
@@ -164,7 +171,7 @@ def keywords_with_phrases(
         ).alias("p"),
     ).where(~F.lower("p.w1").isin(stop_words) & ~F.lower("p.w2").isin(stop_words))
     bigram_occ = pairs.select(*by, F.concat_ws(" ", "p.w1", "p.w2").alias("b"))
-    bigrams, _ = _merge_plurals(_fuse_cases(bigram_occ, by, "b"), by)
+    bigrams, _ = _merge_plurals(_stored_counts(bigram_occ, by, "b"), by)
     bigrams = bigrams.checkpoint()
 
     first = F.lower(F.substring_index("term", " ", 1))

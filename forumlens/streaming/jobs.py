@@ -119,19 +119,23 @@ def quarantined_pages(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def thread_ingest(spark: SparkSession, landing: str, posts: DataFrame, work_dir: str, study: Study = DEFAULT) -> DataFrame:
     """Append the comments of landing comment trees to the raw comment table, each
-    (post, comment) once, for stored posts of the two communities inside the window."""
+    (post, comment) once, for stored posts of the two communities inside the window.
+
+    One stream flattens the trees into a log; a second one reads the log and remembers the keys it
+    has passed on as state, so a batch costs the same however large the table has become."""
     _configure_streaming(spark)
     store = write_and_reload(ing.scan_posts_in_range(ing.latest_posts(posts), study), f"{work_dir}/store")
-    stream = file_stream(spark, landing, "threads")
-    table = f"{work_dir}/raw_comments"
+    log, table = f"{work_dir}/flattened", f"{work_dir}/raw_comments"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def flatten(batch: DataFrame, batch_id: int) -> None:
         flat = th.flatten_threads(batch, f"{work_dir}/levels/batch={batch_id}", study.max_reply_depth)
-        rows = ing.enrich_comments(flat, store)
-        if _exists(spark, table):
-            seen = spark.read.parquet(table).where(F.col("batch") != batch_id).select("post_id", "comment_id")
-            rows = rows.join(seen, ["post_id", "comment_id"], "left_anti")
-        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        ing.enrich_comments(flat, store).select(*ing.RAW_COLUMNS).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(write), f"{work_dir}/checkpoint")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*ing.RAW_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    _run(file_stream(spark, landing, "threads").writeStream.foreachBatch(flatten), f"{work_dir}/checkpoint")
+    # The log is complete here: its last batch is committed, so none of its files is replaced later.
+    flattened = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
+    _run(flattened.dropDuplicates(["post_id", "comment_id"]).writeStream.foreachBatch(append), f"{work_dir}/table_checkpoint")
     return spark.read.parquet(table).select(*ing.RAW_COLUMNS)

@@ -58,3 +58,18 @@ def test_tables_stored_as_folders_and_resumed(spark, small, tmp_path):
     streams.stream_post_upsert(spark, landing, work_dir=work)
     pages.where("page_id % 2 = 1").repartition(2).write.mode("append").parquet(f"{landing}/post_pages.parquet")
     assert_same_rows(streams.stream_post_upsert(spark, landing, work_dir=work), duck(small), streams.STREAM_POST_UPSERT_SQL)
+
+
+def test_thread_stream_resumes_and_passes_repeats_once(spark, small, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    threads = spark.read.parquet(f"{small}/threads.parquet")
+    posts = tables.posts(spark, small)
+    first = threads.where("crc32(post_id) % 2 = 0")
+    first.write.parquet(f"{landing}/threads-1.parquet")
+    before = jobs.thread_ingest(spark, landing, posts, work).count()
+    # The other threads land with copies of those already read.
+    threads.write.parquet(f"{landing}/threads-2.parquet")
+    result = jobs.thread_ingest(spark, landing, posts, work)
+    assert 0 < before < result.count()
+    assert_same_rows(result, duck(small), streams.STREAM_THREAD_INGEST_SQL)
+    assert jobs.thread_ingest(spark, landing, posts, work).count() == result.count()
