@@ -181,6 +181,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     by_form = F.filter("secrets", lambda s: s["kind"] < KINDS.index("random"))
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{KINDS[i]}") for i in range(3)]
+    counts = [counted(kind) for kind in KINDS if kind != "random"]
     return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

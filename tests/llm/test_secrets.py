@@ -3,6 +3,7 @@
 All credentials here are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 
@@ -71,3 +72,15 @@ def test_extra_columns_and_empty_table(spark):
     table = spark.createDataFrame([(1, "token=abcdef", "x"), (1, "token=abcdef", "y")], "doc_id long, text string, found string")
     assert [len(r["secrets"]) for r in secrets.find_secrets(table).collect()] == [1, 1]
     assert secrets.find_secrets(table.limit(0)).count() == 0
+
+
+def test_counts_are_by_kind(spark, tmp_path):
+    key, digest = "AKIA" + "QZ7" * 6, "0123456789abcdef01234567"
+    texts = ["token=abcdef", key, digest, f"{digest} {key} {digest} secret=abcdef {key} {key}", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in secrets.secret_scan(spark, str(tmp_path)).collect()}
+    counts = {i: (r["n_assign"], r["n_access"], r["n_hex"]) for i, r in rows.items()}
+    assert counts == {0: (1, 0, 0), 1: (0, 1, 0), 2: (0, 0, 1), 3: (1, 3, 2), 4: (0, 0, 0)}
+    places = "hex:0:24,access:25:47,hex:48:72,assign:73:86,access:87:109,access:110:132"
+    assert rows[3]["spans"] == places
+    assert rows[3]["base_sha256"] == hashlib.sha256(places.encode()).hexdigest()
