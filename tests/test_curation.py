@@ -135,3 +135,18 @@ def test_curated_same_when_links_are_joined_without_broadcast(spark, small, no_b
 def test_repeated_texts_take_one_scan_and_one_exchange(spark, small):
     plan = curation.drop_repeated_texts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_comments_on_shared_links_are_dealt_once_and_not_by_link(spark, tmp_path):
+    # Made-up comments; most are on one link, and one is there twice.
+    subs = ("harbor", "HarborPolitics")
+    rows = [(i, f"text {i}", 1, "p", "t", "a", subs[i % 2], 1500000000, "hot" if i % 5 else f"own{i}") for i in range(40)]
+    schema = "comment_id long, comment string, score long, post_id string, post_title string, author string, sub string, created_utc long, url string"
+    spark.createDataFrame([*rows, rows[1]], schema).write.parquet(f"{tmp_path}/raw_comments.parquet")
+    found = curation.shared_link_filter(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(url" not in plan
+    # Whole rows are sorted after they are dealt by comment, not before.
+    assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning(comment_id")
+    columns = [c.split()[0] for c in schema.split(", ")]
+    assert sorted(map(tuple, found.select(columns).collect())) == [r for r in rows if r[-1] == "hot"]
