@@ -1,7 +1,8 @@
 """Graphs too large for one machine, as tables of links: components and cores.
 
 Every round of these searches is stored, so that a lost executor costs one round at most and the
-plan doesn't grow.
+plan doesn't grow. Tables of nodes are joined by merging, never broadcast: each round would send
+them through the driver again.
 """
 
 from __future__ import annotations
@@ -26,15 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     step = 0
     while True:
         parents = edges.groupBy("node").agg(F.count("*").alias("n"))
-        inner = edges.join(parents.select(F.col("node").alias("root")), "root", "left_semi")
+        inner = edges.join(parents.select(F.col("node").alias("root")).hint("merge"), "root", "left_semi")
         if parents.where("n > 1").isEmpty() and inner.isEmpty():
             return edges
         step += 1
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
-        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        larger = both.where("root > node").join(least.hint("merge"), "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        tied = larger.join(least, "node")
+        tied = larger.join(least.hint("merge"), "node")
         smaller = tied.select("node", F.col("least").alias("root")).unionAll(
             tied.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         )
@@ -58,8 +59,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
         if now == total:
             return cores
         total, step = now, step + 1
-        valued = links.join(cores.select(F.col("node").alias("b"), F.col("core").alias("value")), "b")
+        valued = links.join(cores.select(F.col("node").alias("b"), F.col("core").alias("value")).hint("merge"), "b")
         counted = valued.groupBy(F.col("a").alias("node"), "value").agg(F.count("*").alias("n"))
         reached = counted.select("node", F.least("value", F.sum("n").over(downwards)).alias("core"))
         sunk = reached.groupBy("node").agg(F.max("core").alias("core"))
-        cores = write_and_reload(cores.drop("core").join(sunk, "node"), f"{work}/{step}")
+        cores = write_and_reload(cores.drop("core").join(sunk.hint("merge"), "node"), f"{work}/{step}")

@@ -70,13 +70,13 @@ def reply_circles(network: DataFrame) -> DataFrame:
     links = pairs.select(F.struct("sub", "p.a").alias("a"), F.struct("sub", F.col("p.b").alias("a")).alias("b")).distinct()
     links = write_and_reload(links, new_work_dir(network.sparkSession, "reply_links"))
     cores = core_numbers(links)
-    ends = links.where("a < b").join(cores.select(F.col("node").alias("a"), F.col("core").alias("core_a")), "a")
-    ends = ends.join(cores.select(F.col("node").alias("b"), F.col("core").alias("core_b")), "b")
+    ends = links.where("a < b").join(cores.select(F.col("node").alias("a"), F.col("core").alias("core_a")).hint("merge"), "a")
+    ends = ends.join(cores.select(F.col("node").alias("b"), F.col("core").alias("core_b")).hint("merge"), "b")
     # Every link counts at each core level that both of its ends reach.
     levels = ends.withColumn("level", F.explode(F.sequence(F.lit(1).cast("long"), F.least("core_a", "core_b"))))
     circles = connected_components(levels.select(F.struct("level", "a").alias("a"), F.struct("level", F.col("b").alias("a")).alias("b")))
     own = cores.withColumn("at", F.struct(F.col("core").alias("level"), F.col("node").alias("a")))
-    named = own.join(circles.withColumnRenamed("node", "at"), "at", "left")
+    named = own.join(circles.withColumnRenamed("node", "at").hint("merge"), "at", "left")
     return named.select(
         F.col("at.a.sub").alias("sub"),
         F.col("at.a.a").alias("author"),

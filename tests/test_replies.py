@@ -8,9 +8,11 @@ from datetime import datetime, timezone
 import pytest
 
 from table_checks import data_folder, rows_of_spark
+from forumlens.operators import graph
 from forumlens.operators import replies as rep
 from forumlens.plans import replies
 from forumlens.plans.ingest import INGEST_COMMENTS_SQL
+from forumlens.session import write_and_reload
 from table_checks import duck
 
 
@@ -110,3 +112,18 @@ def test_circles_of_a_dense_graph(spark):
     network = spark.createDataFrame(sorted(edges), "sub string, author string, answered string")
     assert sorted(map(tuple, rep.reply_circles(network).collect())) == plain_circles(edges)
     assert rep.reply_circles(network.limit(0)).count() == 0
+
+
+def test_circles_send_no_table_of_authors_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def stored(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_and_reload(df, path)
+
+    monkeypatch.setattr(graph, "write_and_reload", stored)
+    edges = {("s", f"n{i}", f"n{i + step}") for i in range(12) for step in (1, 2)}
+    circles = rep.reply_circles(spark.createDataFrame(sorted(edges), "sub string, author string, answered string"))
+    plans.append(circles._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 4 and not any("BroadcastExchange" in plan for plan in plans)
+    assert sorted(map(tuple, circles.collect())) == plain_circles(edges)
