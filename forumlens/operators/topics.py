@@ -17,8 +17,8 @@ def fit_topics(tokens: DataFrame, vocabulary: list[str], n_topics: int, seed: in
 
     Comments without a word of the vocabulary have no topic and are left out.
     """
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts").transform(tokens)
-    counts = counts.where(F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda n, c: n + c) > 0)
+    told = tokens.where(F.exists("tokens", lambda t: t.isin(vocabulary)))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts").transform(told)
     model = LDA(
         k=n_topics, seed=seed, featuresCol="counts", topicDistributionCol="topics", optimizer="online", maxIter=STEPS, subsamplingRate=STEP_SHARE
     ).fit(counts)
@@ -35,7 +35,9 @@ def topic_words(model: LDAModel, vocabulary: list[str], n_words: int = 10) -> Da
 
 def monthly_topics(rows: DataFrame) -> DataFrame:
     """Per month, community and topic: its share of what was written, in per cent, and the comments."""
-    spread = rows.select(F.trunc("date", "month").alias("month"), "sub", F.posexplode("shares").alias("place", "share"))
+    # Spark filters a plain column by size before it unnests it, and would find each comment's topics twice.
+    percent = F.transform("shares", lambda share: 100 * share)
+    spread = rows.select(F.trunc("date", "month").alias("month"), "sub", F.posexplode(percent).alias("place", "pct"))
     return spread.groupBy("month", "sub", (F.col("place") + 1).alias("topic")).agg(
-        (100 * F.avg("share")).alias("pct"), F.count("*").alias("n_comments")
+        F.avg("pct").alias("pct"), F.count("*").alias("n_comments")
     )

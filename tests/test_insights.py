@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_folder, duck
 from forumlens.operators import bands, links, topics
+from forumlens.operators.text import remove_stopwords
 from forumlens.plans import insights
 
 
@@ -63,3 +64,15 @@ def test_planted_topics_are_found_again(spark):
     shares = topics.monthly_topics(found)
     assert all(abs(r["pct"] - 100) < 1e-6 for r in shares.groupBy("month", "sub").agg(F.sum("pct").alias("pct")).collect())
     assert shares.agg(F.sum("n_comments")).first()[0] == 3 * 900
+
+
+def test_words_and_topics_of_a_comment_are_found_once(spark):
+    rows = [(i, "2020-01-05", "a", ["the", "sail" if i % 2 else "vote"]) for i in range(40)]
+    tokens = spark.createDataFrame([*rows, (40, "2020-01-05", "a", ["the"])], "comment_id long, date string, sub string, tokens array<string>")
+    kept = remove_stopwords(tokens, ["the"])
+    found, _ = topics.fit_topics(tokens, ["sail", "vote"], 2, 7)
+    for table in (kept, topics.monthly_topics(found)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert not any("UDF" in line for line in plan.splitlines() if "Filter" in line)
+    assert kept.columns == tokens.columns
+    assert sorted(map(tuple, kept.collect())) == [(i, day, sub, words[1:]) for i, day, sub, words in rows]
