@@ -12,6 +12,9 @@ the smallest class. A link to another component needs three quarters of a set in
 members with too few shingles that other components hold are done. Those that remain are compared
 with all others of their bucket, in blocks of bounded size, and each block reports how its members
 hang together, not every pair. Links are confirmed on full shingle sets.
+
+Only texts that share a bucket with another class are compared. They are picked out and stored once,
+so the whole texts are shuffled once, however many steps compare them.
 """
 
 from __future__ import annotations
@@ -182,9 +185,15 @@ def links_between_components(docs: DataFrame, members: DataFrame, work: str) ->
     able = write_and_reload(shared.where(100 * F.size("shared") >= SIMILARITY * F.col("n_shingles")), f"{work}/able")
 
     placed = members.select("doc_id", "bucket").join(able.select("doc_id", "root", F.size("shared").alias("size")), "doc_id")
-    buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    # Buckets with the same members have the same links, so one of them is compared. Sums of hashes tell
+    # the members; halves of hashes, as sums of whole ones would overflow.
+    same = [F.sum(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(i)), 32)).alias(f"members_{i}") for i in range(3)]
+    buckets = placed.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("size").alias("size"), *same
+    )
+    buckets = buckets.where("low < high").groupBy("n", "size", "members_0", "members_1", "members_2").agg(F.min("bucket").alias("bucket"))
     parts = F.greatest(F.ceil(F.col("n") / BLOCK_MEMBERS), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
-    buckets = buckets.where("low < high").select("bucket", parts.alias("parts"))
+    buckets = buckets.select("bucket", parts.alias("parts"))
     # Every two parts of a bucket are a block; a member goes to all blocks of its part.
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
@@ -206,18 +215,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = write_and_reload(signatures(docs), f"{work}/signatures")
     classes = signed.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
     leaders = signed.join(classes, (signed["class_key"] == classes["class_key"]) & (F.col("doc_id") == F.col("class_id")), "left_semi")
-    spread = leaders.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    spread = leaders.select("doc_id", F.explode("buckets").alias("bucket"))
     centres = spread.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").drop("last")
     members = write_and_reload(spread.join(centres, "bucket"), f"{work}/members")
+    # Merged, not broadcast: the ids grow with the table.
+    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    texts = write_and_reload(texts, f"{work}/texts")
     stars = members.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = write_and_reload(confirmed(stars, docs), f"{work}/links")
+    links = write_and_reload(confirmed(stars, texts), f"{work}/links")
     roots = connected_components(links)
 
     # Buckets that still hold several components: their members may have links past the centre.
     placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     open_members = write_and_reload(placed.join(mixed, "bucket", "left_semi").select("doc_id", "root", "bucket"), f"{work}/open")
-    further = write_and_reload(links_between_components(docs, open_members, work), f"{work}/further")
+    further = write_and_reload(links_between_components(texts, open_members, work), f"{work}/further")
     if not further.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(further))
 

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.llm import conversations, decontaminate, language, licenses, minhash, mixing, repeats, sharding, spots, suffixes, wrappers
 
@@ -268,6 +269,41 @@ def test_links_past_the_first_of_a_bucket(spark, tmp_path):
     assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark, tmp_path, monkeypatch):
+    compared, linked = spark.sparkContext.accumulator(0), minhash.linked_members
+
+    def counted(block):
+        compared.add(1)
+        return linked(block)
+
+    monkeypatch.setattr(minhash, "linked_members", counted)
+    pairs = spark.createDataFrame([(i, numbered(0, 60) + f" end{i}") for i in range(4)], "doc_id long, text string")
+    placed = [(i, i, bucket) for bucket, ids in enumerate([(0, 1), (0, 1), (0, 1), (1, 2, 3), (1, 2, 3)]) for i in ids]
+    members = spark.createDataFrame(placed, "doc_id long, root long, bucket long")
+    links = minhash.links_between_components(pairs, members, str(tmp_path)).collect()
+    # Any two links join the last three.
+    found = {tuple(sorted(r)) for r in links}
+    assert (0, 1) in found and len(found - {(0, 1)}) == 2 and found <= {(0, 1), (1, 2), (1, 3), (2, 3)}
+    assert compared.value == 2
+
+
+def test_only_compared_texts_are_read_again(spark, no_broadcast):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    # The last 20 texts are ten pairs of near copies; different pairs share buckets, but are not similar enough.
+    variants = [f"{numbered(0, 45, 'v')} {numbered(0, 14, f'pair{i // 2}-')} end{i}" for i in range(20)]
+    texts = [numbered(1000 * i, 60) for i in range(40)] + variants
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = minhash.near_duplicates(table.withColumn("text", counted("text"))).collect()
+    assert len(found) == 60 and len({r["component_id"] for r in found}) == 50
+    assert read.value <= 120
+
+
 def test_thousands_of_variants_of_one_text(spark, monkeypatch):
     # Most variants are a little too different from each other, some are similar enough.
     monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 300)
