@@ -72,8 +72,10 @@ def word_runs(blocks: DataFrame, length: int) -> DataFrame:
 
     The columns of the blocks stay beside it, so that :func:`run_text` can spell out a run.
     """
-    keys = F.transform(positions(0, F.least(F.size("chunk") - length, F.lit(BLOCK - 1))), lambda i: run_key(F.col("chunk"), i, length))
-    return blocks.select("*", F.posexplode(keys).alias("offset", "key"))
+    starts = positions(0, F.least(F.size("chunk") - length, F.lit(BLOCK - 1)))
+    # Only the places are exploded: keys made in the array would be interpreted one by one, and
+    # the chunk would be copied for every run.
+    return blocks.select("*", F.explode(starts).alias("offset")).select("*", run_key(F.col("chunk"), F.col("offset"), length).alias("key"))
 
 
 def run_text(length: Column | int) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumlens.llm import conversations, decontaminate, language, licenses, minhash, mixing, repeats, sharding, spots, suffixes, wrappers
+from forumlens.llm.text import run_key, run_text, word_blocks, word_runs, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, hit_id long"
 
@@ -378,3 +379,17 @@ def test_mix_reaches_its_targets(spark, docs, empty):
     for r in rows:
         assert r["target"] <= 3 * r["source_size"] + 1e-6 and abs(r["sum(taken)"] - r["target"]) <= 20
     assert mixing.with_copies(docs).count() == docs.count() and mixing.with_copies(empty).count() == 0
+
+
+def test_word_runs_are_keyed_after_they_are_exploded(spark, docs):
+    length = 3
+    ids = docs.select(F.when(F.col("doc_id") > 0, F.col("doc_id")).alias("doc_id"), "text")
+    runs = word_runs(word_blocks(ids, [F.col("doc_id")], length - 1), length)
+    picked = F.split(run_text(length), " ")
+    spelled = runs.select("doc_id", (F.col("base") + F.col("offset")).alias("place"), run_text(length).alias("run"), (F.col("key") == run_key(picked, 0, length)).alias("keyed"))
+    got = sorted((r["doc_id"] or 0, r["place"], r["run"], r["keyed"]) for r in spelled.collect())
+    worded = [(r["doc_id"] or 0, r["w"]) for r in ids.select("doc_id", words_of(F.col("text")).alias("w")).collect()]
+    assert got == sorted((doc, i, " ".join(w[i : i + length]), True) for doc, w in worded for i in range(len(w) - length + 1))
+    # A key made inside the exploded array is interpreted, and the chunk is copied beside every run.
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Generate" in line and "xxhash64" in line]
