benchmark_contamination: word windows get their keys as rows, not inside arrays

Symptom: the search for benchmark passages took 384 task seconds per GB of documents (369 of them JVM CPU), over 0.51 GB.
Evidence: the stage that looks up every 13-word window took 148 s of tasks. The keys were made by a lambda inside the exploded array, which Spark interprets, and every window was written out together with its block of words.
Fix: only lengths and places are exploded; the key is an ordinary column after that, and the lookup uses this one number, while length and words are compared on a match.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 595 -> 516 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3555 -> 2721 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 148 -> 148 MB; with hot keys, at 0.6 GB of input CPU 389 -> 368 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -52,17 +52,21 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     keys = ["doc_id", "text_key"]
     blocks = word_blocks(docs, [F.col("doc_id"), text_key(F.col("text")).alias("text_key")], window - 1)
 
-    def runs_of(length: int) -> F.Column:
-        starts = positions(0, F.least(F.size("chunk") - length, F.lit(BLOCK - 1)))
-        return F.transform(starts, lambda i: F.struct(i.alias("offset"), F.lit(length).alias("size"), run_key(F.col("chunk"), i, length).alias("key")))
-
-    # The runs of all lengths come from one pass over the texts.
-    runs = blocks.select("*", F.inline(F.concat(*[runs_of(size["length"]) for size in sizes])))
-    passes = -(-sum(size["chars"] for size in sizes) // BROADCAST_CHARS)
-    # Both have as many words, so one begins with the other only if they are equal.
-    same = (F.col("key") == F.col("wanted_key")) & (F.col("size") == F.col("length"))
+    # The runs of all lengths come from one pass over the texts. Their keys are made on rows, since
+    # in an array they would be interpreted one by one, and the chunk would be copied for every run.
+    lengths = [size["length"] for size in sizes]
+    key = run_key(F.col("chunk"), F.col("offset"), lengths[-1])
+    for length in lengths[:-1]:
+        key = F.when(F.col("size") == length, run_key(F.col("chunk"), F.col("offset"), length)).otherwise(key)
+    starts = positions(0, F.least(F.size("chunk") - F.col("size"), F.lit(BLOCK - 1)))
+    sized = blocks.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("size"))
+    runs = sized.select("*", F.explode(starts).alias("offset")).select("*", key.alias("key"))
+    # A run that the wanted one begins with, and that has no fewer words, is equal to it.
+    same = (F.col("key") == F.col("wanted_key")) & (F.col("size") >= F.col("length"))
     same &= F.startswith(F.concat("wanted", F.lit(" ")), F.concat(run_text(F.col("size")), F.lit(" ")))
-    found = [runs.join(F.broadcast(windows.where(F.pmod("wanted_key", F.lit(passes)) == part)), same) for part in range(passes)]
+    passes = -(-sum(size["chars"] for size in sizes) // BROADCAST_CHARS)
+    parts = [windows] if passes == 1 else [windows.where(F.pmod("wanted_key", F.lit(passes)) == part) for part in range(passes)]
+    found = [runs.join(F.broadcast(part), same) for part in parts]
     return reduce(DataFrame.unionAll, found).select(*keys, (F.col("base") + F.col("offset")).alias("start"), "length", "item_id")
 
 

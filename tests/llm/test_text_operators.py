@@ -393,3 +393,26 @@ def test_word_runs_are_keyed_after_they_are_exploded(spark, docs):
     # A key made inside the exploded array is interpreted, and the chunk is copied beside every run.
     plan = runs._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Generate" in line and "xxhash64" in line]
+
+
+def test_benchmark_windows_of_all_lengths_are_found(spark, docs, monkeypatch):
+    same = spark.createDataFrame([(None, "a " * 600), (1, "a " * 600), (1, "a " * 600), (1, "b a"), (2, ""), (3, None)], "doc_id long, text string")
+    table = docs.select("doc_id", "text").union(same)
+    texts = ["a a a a", "a " * 13, "a", "b a", "four words here", numbered(3, 15), "", None]
+    items = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "item_id long, text string")
+    known = lambda r: tuple(-1 if v is None else v for v in r)
+    expected = []
+    for doc_id, text in table.collect():
+        words = (text or "").lower().split()
+        for item_id, item in items.collect():
+            wanted = (item or "").lower().split()
+            length = min(len(wanted), 13)
+            windows = {tuple(wanted[i : i + length]) for i in range(len(wanted) - length + 1)} if wanted else set()
+            expected += [known((doc_id, i, length, item_id)) for i in range(len(words) - length + 1) if tuple(words[i : i + length]) in windows]
+    for chars in (decontaminate.BROADCAST_CHARS, 500):
+        monkeypatch.setattr(decontaminate, "BROADCAST_CHARS", chars)
+        hits = decontaminate.benchmark_hits(table, items)
+        assert sorted(map(known, hits.select("doc_id", "start", "length", "item_id").collect())) == sorted(expected)
+        # A key made inside the exploded array is interpreted, and the chunk is copied beside every run.
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Generate" in line and "xxhash64" in line]
