text_frequency: comments are dealt once, repeats are looked up in small stored tables

Symptom: counting equal texts wrote 507 MB and read 1,167 MB of shuffle for 0.08 GB of stored comments.
Evidence: the plan had 15 exchanges; one of comments by id was read several times, and the comments with their whole texts were then shuffled again for each of three joins, though few texts are repeated.
Fix: the distinct comments are stored once; fingerprints seen more than once, and the exact counts of those texts, are stored as small tables and joined by their known size, so Spark broadcasts them only below its limit.
Effect: at 1 GB of input CPU 673 -> 424 s, shuffle 5.05 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 4.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 260 -> 151 MB; at 6 GB of input CPU 2324 -> 1199 s, shuffle 30.37 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 26.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 487 -> 302 MB; with hot keys, at 1 GB of input CPU 607 -> 405 s, shuffle 5.05 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 4.36 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 260 -> 151 MB.

@@ -72,22 +72,24 @@ def text_frequency(df: DataFrame, col: str = "comment") -> DataFrame:
 
     ``df`` must hold one row per comment. Counts are aggregations joined back, never a
     window partitioned by text (a hot text would land in one task). Rows are counted by a
-    128-bit text fingerprint first; a fingerprint seen once is a count of one, and only rows
-    of shared fingerprints are counted again by their exact text, so long texts are rarely
-    shuffled. Null texts have no count to look up and are set aside.
+    128-bit text fingerprint first; only rows of repeated fingerprints are counted again by
+    their exact text, so long texts are rarely shuffled.
+
+    The rows are stored, as three steps read them. Repeated fingerprints and texts are stored
+    too: both joins are planned by their size, and while they are few, no row is shuffled.
+    Null texts have no count to look up and are set aside.
     """
-    hashes = list(text_hashes(F.col(col)))
-    silent = df.where(F.col(col).isNull()).withColumn("n_same_text", F.lit(0).cast("bigint"))
-    keyed = df.where(F.col(col).isNotNull()).withColumns(text_hashes(F.col(col)))
-    by_hash = keyed.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
-    # An outer join, though every row has its match: with an inner one the job did not end.
-    with_hash_counts = keyed.join(by_hash, hashes, "left")
-    single = with_hash_counts.where(F.col("_n") == 1).withColumn("n_same_text", F.col("_n").cast("bigint"))
-    shared = with_hash_counts.where(F.col("_n") > 1)
-    exact = shared.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n_same_text"))
-    recounted = shared.join(exact, col, "inner")
-    out = single.drop("_n").unionByName(recounted.drop("_n"))
-    return out.select(*df.columns, "n_same_text").unionByName(silent)
+    work = new_work_dir(df.sparkSession, "text_frequency")
+    rows = write_and_reload(df, f"{work}/rows")
+    texts = rows.where(F.col(col).isNotNull())
+    hashes = text_hashes(F.col(col))
+    by_hash = texts.select(*[h.alias(name) for name, h in hashes.items()]).groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = write_and_reload(by_hash.where("_n > 1").select(*hashes), f"{work}/hashes")
+    shared = texts.select(col).withColumns(hashes).join(repeated, list(hashes), "left_semi")
+    exact = shared.groupBy(col).agg(F.count(F.lit(1)).alias("n_same_text")).where("n_same_text > 1")
+    counts = write_and_reload(exact, f"{work}/texts")
+    found = texts.join(counts, col, "left").select(*df.columns, F.coalesce("n_same_text", F.lit(1).cast("bigint")).alias("n_same_text"))
+    return found.unionByName(rows.where(F.col(col).isNull()).withColumn("n_same_text", F.lit(0).cast("bigint")))
 
 
 def text_hashes(text: F.Column) -> dict[str, F.Column]:

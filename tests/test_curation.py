@@ -128,6 +128,25 @@ def test_text_frequency_by_brute_force(spark, monkeypatch, colliding):
     assert got == want
 
 
+def _frequencies_of_odd_comments(spark, folder):
+    """Counts of made-up comments: copies of a row, null and empty texts, one text on most comments."""
+    texts = ["hot", "hot", "hot", "Hot", None, "", "own {}"]
+    rows = [(i, texts[i % 7] if texts[i % 7] is None else texts[i % 7].format(i)) for i in range(70)]
+    spark.createDataFrame([*rows, *rows[:9]], "comment_id long, comment string").write.parquet(f"{folder}/raw_comments.parquet")
+    found = curation.text_frequency(spark, str(folder))
+    said = [text for _, text in rows if text is not None]
+    assert sorted(map(tuple, found.collect())) == [(i, text, said.count(text)) for i, text in rows]
+    return found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_frequency_shuffles_no_text_while_repeats_are_few(spark, tmp_path):
+    assert "Exchange hashpartitioning" not in _frequencies_of_odd_comments(spark, tmp_path)
+
+
+def test_text_frequency_joins_many_repeats_without_broadcast(spark, tmp_path, no_broadcast):
+    assert "BroadcastHashJoin" not in _frequencies_of_odd_comments(spark, tmp_path)
+
+
 def test_curated_same_when_links_are_joined_without_broadcast(spark, small, no_broadcast):
     assert_same_rows(curation.curated_corpus(spark, small), duck(small), curation.CURATED_COMMENTS_SQL)
 
